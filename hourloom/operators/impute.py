@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourloom.operators.stats import mode_value, quantiles, unpivot_values
 from hourloom.schema import quote
@@ -94,6 +95,35 @@ def normal_draw(seed: int, key: Column, mean: Column, stddev: Column) -> Column:
     return mean + stddev * z
 
 
+def _mean_and_stddev(df: DataFrame, col: str) -> DataFrame:
+    """One row: mean and sample standard deviation of a column.
+
+    For integral columns the sums are exact decimals, so the statistics (and
+    every draw built on them) do not depend on how rows are partitioned;
+    floating columns use Spark's streaming moments.
+    """
+    dtype = df.schema[col].dataType
+    if not isinstance(dtype, T.IntegralType):
+        return df.agg(
+            F.avg(F.col(col).cast("double")).alias("_mean"),
+            F.stddev_samp(F.col(col).cast("double")).alias("_sd"),
+        )
+    d = F.col(col).cast(T.DecimalType(38, 0))
+    sums = df.agg(
+        F.count(F.col(col)).alias("_n"),
+        F.sum(d).alias("_s"),
+        F.sum(d * d).alias("_ss"),
+    )
+    n = F.col("_n").cast("double")
+    s = F.col("_s").cast("double")
+    ss = F.col("_ss").cast("double")
+    var = F.when(F.col("_n") > 1, (ss - s * s / n) / (n - F.lit(1.0)))
+    return sums.select(
+        F.when(F.col("_n") > 0, s / n).alias("_mean"),
+        F.sqrt(F.greatest(var, F.lit(0.0))).alias("_sd"),
+    )
+
+
 def impute_normal(
     df: DataFrame,
     col: str,
@@ -107,10 +137,7 @@ def impute_normal(
     values. ``key`` must identify a row; equal keys get equal draws. Draws may
     be negative unless ``lower`` clips them.
     """
-    stats = df.agg(
-        F.avg(F.col(col).cast("double")).alias("_mean"),
-        F.stddev_samp(F.col(col).cast("double")).alias("_sd"),
-    )
+    stats = _mean_and_stddev(df, col)
     joined = df.crossJoin(F.broadcast(stats))
     draw = normal_draw(seed, key, F.col("_mean"), F.col("_sd"))
     if lower is not None:

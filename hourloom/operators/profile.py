@@ -8,7 +8,6 @@ broadcast, so the large input is read in a streaming pass.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -422,14 +421,79 @@ def missing_by_group(
     )
 
 
-def auto_bin_count(n: int, lo: float, hi: float, q1: float, q3: float) -> int:
-    """The automatic bin count for given statistics, as the histograms use it."""
-    r = hi - lo
-    if n == 0:
-        return 0
-    if r <= 0:
-        return 1
-    sturges = r / (math.log2(n) + 1.0)
-    iqr = q3 - q1
-    width = min(sturges, 2.0 * iqr / n ** (1.0 / 3.0)) if iqr > 0 else sturges
-    return min(math.ceil(r / width), MAX_BINS)
+def _long_rows(frame: DataFrame, section: str, name, metrics: dict) -> DataFrame:
+    """One output row per metric of every row of ``frame``."""
+    label = F.lit(name) if isinstance(name, str) else name
+    return frame.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(section).alias("section"),
+                        label.cast("string").alias("column_name"),
+                        F.lit(metric).alias("metric"),
+                        value.cast("double").alias("value"),
+                    )
+                    for metric, value in metrics.items()
+                ]
+            )
+        ).alias("r")
+    ).select("r.*")
+
+
+def _keyed_rows(frame: DataFrame, section: str, name, metric, value) -> DataFrame:
+    label = F.lit(name) if isinstance(name, str) else name
+    return frame.select(
+        F.lit(section).alias("section"),
+        label.cast("string").alias("column_name"),
+        metric.alias("metric"),
+        value.cast("double").alias("value"),
+    )
+
+
+def profile_report(
+    df: DataFrame,
+    label: str,
+    box_col: str,
+    hist_cols: Sequence[str],
+    count_cols: Sequence[str],
+    cap: int = 10,
+) -> DataFrame:
+    """The whole exploratory analysis as one long table.
+
+    Columns: ``section``, ``column_name``, ``metric``, ``value`` (double).
+    Sections: shape, summary, missing, class_balance, positive_rate, box,
+    frequency, capped_frequency and histogram. Each part is a small
+    aggregate of the same input; persist the input first when it comes from
+    a slow source.
+    """
+    cols = df.columns
+    col = F.col
+    summary = ("count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
+    box = ("n", "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
+           "lower_whisker", "upper_whisker", "outliers")
+    parts = [
+        _long_rows(row_count(df), "shape", "*", {"rows": col("rows")}),
+        _long_rows(row_count(df), "shape", "*", {"columns": F.lit(len(cols))}),
+        _long_rows(describe(df, cols), "summary", col("column_name"),
+                   {k: col(k) for k in summary}),
+        _long_rows(null_profile(df), "missing", col("column_name"),
+                   {"null_count": col("null_count"), "null_rate": col("null_rate")}),
+        _keyed_rows(class_balance(df, label), "class_balance", label,
+                    F.concat(F.lit("label="), col("label").cast("string")), col("rows")),
+        _long_rows(positive_rate(df, label), "positive_rate", label,
+                   {k: col(k) for k in ("rows", "positives", "positive_rate")}),
+        _long_rows(box_stats(df, box_col), "box", box_col, {k: col(k) for k in box}),
+        _keyed_rows(value_counts(df, count_cols), "frequency", col("column_name"),
+                    F.concat(F.lit("value="), col("value").cast("string")), col("count")),
+        _keyed_rows(capped_counts(df, count_cols, cap), "capped_frequency",
+                    col("column_name"),
+                    F.concat(F.lit("value="), col("value").cast("string")), col("count")),
+        _keyed_rows(histogram(df, hist_cols), "histogram", col("column_name"),
+                    F.format_string("bin=%d [%s, %s)", col("bin"), col("lower"), col("upper")),
+                    col("count")),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

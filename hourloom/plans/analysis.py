@@ -382,3 +382,10 @@ PREPARE_DATASET_SQL = _replace_sql(
         AGE: f"CASE WHEN {AGE} = 0 THEN {_MEDIAN_AGE} ELSE {AGE}::DOUBLE END",
     }
 )
+
+
+def profile_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole exploratory analysis of the typed table as one long table."""
+    return profile.profile_report(
+        _loans(spark, folder), LABEL, UTILIZATION, [AGE, OPEN_LINES], list(COUNT_COLUMNS)
+    )
