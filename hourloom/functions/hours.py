@@ -88,11 +88,14 @@ def timestamp_hour_key(ts: Column | str, lag_hours: int = 0) -> Column:
 
 
 def key_is_valid(key: Column | str) -> Column:
-    """True for exactly ten ASCII digits naming a real date and an hour 00-23."""
+    """True for exactly ten ASCII digits naming a real date and an hour 00-23.
+
+    The key is referenced twice only (a digit test and one strict parse), so
+    the check stays cheap even when ``key`` is itself an expression.
+    """
     key = _col(key)
-    return F.coalesce(
-        key.rlike(HOUR_KEY_PATTERN) & hour_start(key).isNotNull(), F.lit(False)
-    )
+    parsed = F.try_to_timestamp(key, F.lit("yyyyMMddHH"))
+    return F.coalesce(key.rlike(HOUR_KEY_PATTERN) & parsed.isNotNull(), F.lit(False))
 
 
 def hour_start(key: Column | str) -> Column:

@@ -35,11 +35,15 @@ def file_name(path: Column | str) -> Column:
 
 
 def path_hour_key(path: Column | str, root: str = DEFAULT_ROOT) -> Column:
-    """Hour key of an object lying directly in a valid hour folder, else null."""
+    """Hour key of an object lying directly in a valid hour folder, else null.
+
+    One ``regexp_replace`` pulls the four digit groups together, so the regex
+    runs a fixed, small number of times per row.
+    """
     path = _col(path)
     pattern = folder_pattern(root)
-    key = F.concat(*[F.regexp_extract(path, pattern, i) for i in (1, 2, 3, 4)])
-    return F.when(path.rlike(pattern) & key_is_valid(key), key)
+    key = F.when(path.rlike(pattern), F.regexp_replace(path, pattern, "$1$2$3$4"))
+    return F.when(key_is_valid(key), key)
 
 
 def is_placeholder(path: Column | str) -> Column:
@@ -81,5 +85,4 @@ def hour_folder_key(path: Column | str, root: str = DEFAULT_ROOT) -> Column:
         r"^\Q" + root.rstrip("/") + r"\E"
         r"/yyyy=([0-9]{4})/mm=([0-9]{2})/dd=([0-9]{2})/hh=([0-9]{2})/[\s\S]+\z"
     )
-    key = F.concat(*[F.regexp_extract(path, pattern, i) for i in (1, 2, 3, 4)])
-    return F.when(path.rlike(pattern), key)
+    return F.when(path.rlike(pattern), F.regexp_replace(path, pattern, "$1$2$3$4"))

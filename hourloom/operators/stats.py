@@ -17,6 +17,9 @@ the way a distributed sort would find it, but touching only what is needed:
    partition to read off the exact values.
 
 Everything is one lazy plan; only the final one-row-per-group result is small.
+``exact_quantiles`` takes this plan only when a group may hold too many
+distinct values for Spark's exact ``percentile`` buffer; a cheap distinct
+estimate decides.
 Group keys (column names, class labels) must be of low cardinality because
 the wanted ranks are broadcast.
 """
@@ -33,6 +36,9 @@ from pyspark.sql import types as T
 BUCKET_BITS = 16
 # Relative rank error of the approximate quantiles (1 / accuracy).
 APPROX_ACCURACY = 10000
+# Most distinct values per group that exact quantiles may hold in one
+# aggregation buffer; larger groups take the bucketed plan.
+BUFFER_LIMIT = 2_000_000
 
 
 def unpivot_values(
@@ -91,9 +97,50 @@ def exact_quantiles(
     probs: Sequence[float],
     keys: Sequence[str] = (),
     prefix: str = "q",
+    buffer_limit: int = BUFFER_LIMIT,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles per group.
 
+    For sorted values ``v[0..n-1]`` quantile ``p`` is
+    ``v[i] + (h - i) * (v[i+1] - v[i])`` with ``h = p * (n - 1)``, ``i = floor(h)``.
+
+    The plan is chosen behind a measured bound. One cheap job estimates the
+    distinct values of the largest group; when that is well below
+    ``buffer_limit``, Spark's exact ``percentile`` is used, whose buffer holds
+    one entry per distinct value and is then provably small. Beyond it the
+    bucketed two-pass plan (``bucketed_quantiles``) keeps every task bounded
+    whatever the cardinality.
+    """
+    gk = _group_cols(keys)
+    v = values.select(*keys, F.col(value).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull()
+    )
+    if not keys:
+        v = v.withColumn("_all", F.lit(0))
+    widest = (
+        v.groupBy(*gk)
+        .agg(F.approx_count_distinct("_v", 0.05).alias("_d"))
+        .agg(F.max("_d"))
+        .first()[0]
+    )
+    if widest is not None and widest * 2 > buffer_limit:
+        return bucketed_quantiles(values, value, probs, keys, prefix)
+    pct = F.percentile("_v", [float(p) for p in probs])
+    out = v.groupBy(*gk).agg(F.count(F.lit(1)).alias("n"), pct.alias("_pq")).select(
+        *gk, "n", *[F.col("_pq")[i].alias(f"{prefix}{i}") for i in range(len(probs))]
+    )
+    return out.drop("_all") if not keys else out
+
+
+def bucketed_quantiles(
+    values: DataFrame,
+    value: str,
+    probs: Sequence[float],
+    keys: Sequence[str] = (),
+    prefix: str = "q",
+) -> DataFrame:
+    """Exact linearly interpolated quantiles per group, for any cardinality.
+
     For sorted values ``v[0..n-1]`` quantile ``p`` is
     ``v[i] + (h - i) * (v[i+1] - v[i])`` with ``h = p * (n - 1)``, ``i = floor(h)``
     (for 1, 2, 3, 10 the quartiles are 1.75, 2.5 and 4.75). Nulls are ignored

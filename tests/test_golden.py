@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hourloom.functions import hours as H
 from hourloom.functions.values import is_missing, to_target
 from hourloom.operators import clean, impute, profile, quality
-from hourloom.operators.stats import exact_quantiles, mode_value
+from hourloom.operators.stats import bucketed_quantiles, exact_quantiles, mode_value
 from hourloom.schema import ATTRIBUTES, CSV_SCHEMA, TARGET_TYPES
 
 GOLDEN = [
@@ -191,3 +191,25 @@ def test_impute_normal_is_repeatable(spark):
     b = {(r[0], r[1]): r[2] for r in impute.impute_normal(df.repartition(7), "v", key).collect()}
     assert a == b
     assert all(a[(f"f{i % 7}", i)] == 1000 + i * 37 for i in range(200) if i % 3)
+
+
+def test_bucketed_quantiles_match_numpy(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    vals = np.concatenate([
+        rng.lognormal(0, 2, 2000), -rng.random(300), np.zeros(200),
+        rng.integers(0, 5, 500).astype(float), [8.0, 16.0, 0.5, 1e-300, -1e300],
+    ])
+    groups = rng.integers(0, 3, len(vals))
+    df = spark.createDataFrame(
+        [(int(g), float(v)) for g, v in zip(groups, vals)], "g int, v double"
+    )
+    probs = [0.0, 0.25, 0.333, 0.5, 0.75, 1.0]
+    for r in bucketed_quantiles(df, "v", probs, keys=["g"]).collect():
+        x = vals[groups == r["g"]]
+        assert r["n"] == len(x)
+        got = [r[f"q{i}"] for i in range(len(probs))]
+        assert np.allclose(got, np.quantile(x, probs), rtol=1e-12, atol=0)
+    both = exact_quantiles(df, "v", probs, buffer_limit=10).first()
+    assert np.allclose([both[f"q{i}"] for i in range(len(probs))], np.quantile(vals, probs), rtol=1e-12, atol=0)
