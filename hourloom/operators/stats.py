@@ -125,8 +125,11 @@ def exact_quantiles(
     )
     if widest is not None and widest * 2 > buffer_limit:
         return bucketed_quantiles(values, value, probs, keys, prefix)
-    pct = F.percentile("_v", [float(p) for p in probs])
-    out = v.groupBy(*gk).agg(F.count(F.lit(1)).alias("n"), pct.alias("_pq")).select(
+    # Repeats collapse in a code-generated hash aggregate first, so the
+    # percentile buffers receive one weighted row per distinct value.
+    freq = v.groupBy(*gk, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    pct = F.percentile("_v", [float(p) for p in probs], F.col("_w"))
+    out = freq.groupBy(*gk).agg(F.sum("_w").alias("n"), pct.alias("_pq")).select(
         *gk, "n", *[F.col("_pq")[i].alias(f"{prefix}{i}") for i in range(len(probs))]
     )
     return out.drop("_all") if not keys else out
