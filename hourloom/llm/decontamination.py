@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from hourloom.llm.frames import small_batches, utf8
 
 WINDOW = 13
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 20
 BENCHMARK_BYTES = 4 << 20
 SAMPLE = 16
 END, GAP, FIRST_WORD = 0, 1, 2

@@ -76,7 +76,7 @@ def _cut(ranks, id_type: pa.DataType, window: int, end_id: int):
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = tokenizer(ranks.value).encode, np.array([end_id], "<u4").tobytes()
         task, seen = TaskContext.get().partitionId(), [0] * (window + 1)
-        for batch in small_batches(batches, "text", 4 << 20):
+        for batch in small_batches(batches, "text", 2 << 20):
             owner, starts, pieces, totals, nth = [], [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 ids = encode(text or "") + end

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from hourloom.llm.frames import small_batches, utf8
 ROWS, DIMS, NONZERO, BLOCK_ROWS, REACH = 1 << 15, 32, 4, 128, 2
 TRAIN_ROWS = 20_000
 THRESHOLD = 0.3
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 19
 _PRIME = 0x9E3779B97F4A7C15
 
 
@@ -215,7 +214,7 @@ def quality_scores(
             pooled = pool(utf8(batch.column("text")), vectors.value)
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array([x.tobytes() for x in pooled], pa.binary())], ["label", "pooled"])
 
-    sample: pd.DataFrame = rows.join(F.broadcast(known), "id").select("text", "label").mapInArrow(features, "label double, pooled binary").toPandas()
+    sample = rows.join(F.broadcast(known), "id").select("text", "label").mapInArrow(features, "label double, pooled binary").toPandas()
     pooled = np.frombuffer(b"".join(sample["pooled"]), np.float32).reshape(len(sample), 2 * DIMS + 2)
     order = np.lexsort([*pooled.T[:3], sample["label"]])
     net = train(pooled[order], sample["label"].to_numpy()[order])

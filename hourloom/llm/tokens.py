@@ -13,7 +13,7 @@ import tiktoken
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 RANK_FILE = "byte_bpe_50k.tiktoken"
-KNOWN_CHARS = 4_000_000
+KNOWN_CHARS = 2_000_000
 
 
 class Tokenizer:
