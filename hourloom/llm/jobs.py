@@ -3,16 +3,26 @@ and reports, next to ids and counts, checksums of the texts or spans it made."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.llm.decontamination import benchmark_passages, contaminated, hit_words
 from hourloom.llm.line_dedup import drop_common_lines
 from hourloom.llm.packing import pack
+from hourloom.llm.personal_data import KINDS, find_personal_data
 from hourloom.llm.quality import THRESHOLD, quality_scores
+from hourloom.llm.secret_scan import find_secrets
+from hourloom.llm.sharding import assign_shards
 from hourloom.llm.simhash import near_duplicates
+from hourloom.llm.token_counts import changes, commit, count_tokens, totals
+from hourloom.llm.topk import top_k
+from hourloom.session import fresh_dir
 from hourloom.sources.tables import read_table
 
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+
 
 def held_out(id_col: str = "doc_id") -> Column:
     """Marks the fifth of all documents, by a checksum of the id, whose labels are never learnt."""
@@ -55,3 +65,55 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         contaminated(found).alias("contaminated"),
     )
+
+
+def sharding(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents out to 16 shards whose row counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    dealt = assign_shards(rows)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors, by inner product of whole numbers, of every fiftieth vector."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    vectors = read_table(spark, folder, "embeddings").filter(finite).select("vec_id", whole.alias("embedding"))
+    return top_k(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep token totals up to date over the life of a corpus: all documents are loaded
+    (twice, as after a lost answer), copies of a text are withdrawn, and what is left
+    in other languages than English is counted anew with a multilingual vocabulary."""
+    path = fresh_dir(spark, "token-totals")
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "lang", "text", F.sha2("text", 256).alias("copy_of"))
+    counts = count_tokens(docs, "english").checkpoint()
+    for _ in range(2):
+        commit(path, "load", changes(None, counts))
+    first = counts.groupBy("copy_of").agg(F.min("doc_id").alias("first_id"))
+    copies = counts.join(first, "copy_of").filter("doc_id != first_id").select("doc_id")
+    commit(path, "withdraw copies", changes(counts.join(copies, "doc_id", "left_semi"), None))
+    foreign = F.col("lang") != "en"
+    left = counts.filter(foreign).join(copies, "doc_id", "left_anti")
+    again = docs.filter(foreign).join(copies, "doc_id", "left_anti")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS)
+    commit(path, "recount", changes(left, count_tokens(again, "multilingual", ranks)))
+    return totals(spark, path)
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, by place; the values themselves are not returned."""
+    found = find_secrets(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "start", "end", F.sha2(F.col("value").cast("binary"), 256).alias("value_sha256"), "score")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and places by strict rules, and all places found."""
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    counts = [F.size(F.expr(f"filter(base, s -> s.kind = '{kind}')")).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
