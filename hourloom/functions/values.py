@@ -14,7 +14,8 @@ from hourloom.schema import MISSING_MARKER
 
 # An ASCII decimal number: optional sign, digits with an optional point,
 # optional exponent. ``1e+05``, ``-2.5``, ``.5`` and ``5.`` all qualify.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+ZERO_PATTERN = r"^[+-]?0*\.?0*([eE][+-]?[0-9]+)?\z"
 
 # Wide enough for any integer the target columns can hold, with room for
 # fractions that still round into range.
@@ -63,20 +64,13 @@ def to_target(c: Column | str, dtype: T.DataType) -> Column:
         v = t.try_cast(dtype)
         return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf")).cast(dtype)), v)
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return F.round(t.try_cast(_EXACT_DECIMAL), 0).try_cast(dtype)
+        # Digits that the decimal type cannot hold are cut, not rounded: 2.4999... stays below 2.5.
+        cut = F.regexp_replace(t, r"(\.[0-9]{17})[0-9]+", "$1")
+        number = F.when(t.rlike(ZERO_PATTERN), F.lit("0")).otherwise(cut)
+        return F.round(number.try_cast(_EXACT_DECIMAL), 0).try_cast(dtype)
     raise ValueError(f"unsupported target type {dtype.simpleString()}")
 
 
-def converts(c: Column | str, dtype: T.DataType) -> Column:
-    """True when a present value converts to the target type."""
-    return to_target(c, dtype).isNotNull()
-
-
 def conversion_fails(c: Column | str, dtype: T.DataType) -> Column:
     """True when a value is present but does not convert."""
     return ~is_missing(c) & to_target(c, dtype).isNull()
-
-
-def as_double(c: Column | str) -> Column:
-    """Widen a numeric column to double before statistics are taken."""
-    return _col(c).cast(T.DoubleType())

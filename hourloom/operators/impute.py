@@ -114,12 +114,17 @@ def _mean_and_stddev(df: DataFrame, col: str) -> DataFrame:
         F.sum(d).alias("_s"),
         F.sum(d * d).alias("_ss"),
     )
+    # With s = q * n + r, the squared deviations add up to ss - q * (s + r) - r * r / n.
+    # All but the last, small term is whole, so large values lose no digits.
     n = F.col("_n").cast("double")
-    s = F.col("_s").cast("double")
-    ss = F.col("_ss").cast("double")
-    var = F.when(F.col("_n") > 1, (ss - s * s / n) / (n - F.lit(1.0)))
-    return sums.select(
-        F.when(F.col("_n") > 0, s / n).alias("_mean"),
+    whole = sums.where("_n > 0").withColumn("_q", F.expr("_s div _n").cast("decimal(19,0)"))
+    whole = whole.withColumn("_r", F.expr("cast(_s - _q * _n AS decimal(19,0))"))
+    rest = F.col("_r").cast("double")
+    squares = F.expr("cast(_ss - _q * (_s + _r) AS double)") - rest * rest / n
+    var = F.when(F.col("_n") > 1, squares / (n - F.lit(1.0)))
+    one = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
+    return one.join(whole.withColumn("_one", F.lit(1)), "_one", "left").select(
+        (F.col("_s").cast("double") / n).alias("_mean"),
         F.sqrt(F.greatest(var, F.lit(0.0))).alias("_sd"),
     )
 
@@ -186,13 +191,6 @@ def prepare_dataset(
     )
 
 
-def fill_columns(df: DataFrame, fills: dict[str, Column]) -> DataFrame:
-    """Replace several columns by expressions, keeping the column order."""
-    return df.select(
-        *[fills[c].alias(c) if c in fills else F.col(quote(c)) for c in df.columns]
-    )
-
-
 __all__: Sequence[str] = (
     "impute_median",
     "impute_mode",

@@ -1,7 +1,7 @@
 """Profiling operators: the exploratory analysis of a table as small DataFrames.
 
 Each operator takes any DataFrame and returns a small result DataFrame;
-nothing is collected. Statistics needed by a later step (quartiles, bin
+nothing is collected while a plan is built. Statistics needed by a later step (quartiles, bin
 edges, fences) stay in the plan as one-row-per-group frames that are
 broadcast, so the large input is read in a streaming pass.
 """
@@ -72,6 +72,28 @@ def describe(
     )
 
 
+def describe_by_class(df: DataFrame, label: str, cols: Sequence[str]) -> DataFrame:
+    """``describe`` of each column within each non-null value of ``label``.
+
+    NaN counts as missing. Every class present has a row for every column, with
+    count 0 and nulls where the class has no values.
+    """
+    labelled = df.where(F.col(label).isNotNull()).select(F.col(label).alias("label"), *cols)
+    long = unpivot_values(labelled, cols, ["label"]).where(~F.isnan("value"))
+    by = ["label", "column_name"]
+    q = quantiles(long, "value", [0.25, 0.5, 0.75], by, prefix="p").drop("n")
+    names = F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name")
+    every = labelled.select("label").distinct().select("label", names)
+    out = every.join(moments(long, "value", by), by, "left").join(q, by, "left")
+    return out.select(
+        *by,
+        F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+        "mean", "stddev", "min",
+        F.col("p0").alias("p25"), F.col("p1").alias("p50"), F.col("p2").alias("p75"),
+        "max",
+    )
+
+
 def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per column: null count (NaN counts as null in float columns) and its share.
 
@@ -386,6 +408,37 @@ def conversion_failures(
     )
 
 
+THOUSANDS_PATTERN = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?\z"
+FULLWIDTH_PATTERN = "[\uff10-\uff19]"
+
+
+def conversion_failures_by_group(
+    df: DataFrame, types: Mapping[str, T.DataType], by: Sequence[str]
+) -> DataFrame:
+    """Per group and raw column: values checked, values that do not convert, and how
+    many of those have thousands separators or full-width digits."""
+    aggs = []
+    for i, (c, kind) in enumerate(types.items()):
+        present = ~is_missing(c)
+        aggs += [
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.count_if(present).alias("checked"),
+                F.count_if(conversion_fails(c, kind)).alias("failures"),
+                F.count_if(present & F.trim(c).rlike(THOUSANDS_PATTERN)).alias("thousands_separators"),
+                F.count_if(present & F.col(c).rlike(FULLWIDTH_PATTERN)).alias("fullwidth_digits"),
+            ).alias(f"c{i}")
+        ]
+    counts = df.groupBy(*by).agg(*aggs)
+    each = counts.select(*by, F.explode(F.array(*[f"c{i}" for i in range(len(types))])).alias("c"))
+    return each.select(
+        *by,
+        "c.column_name", "c.checked", "c.failures",
+        F.try_divide("c.failures", "c.checked").alias("failure_rate"),
+        "c.thousands_separators", "c.fullwidth_digits",
+    )
+
+
 def missing_by_group(
     df: DataFrame, cols: Sequence[str], by: Sequence[str] | None = None
 ) -> DataFrame:
@@ -458,12 +511,14 @@ def profile_report(
     hist_cols: Sequence[str],
     count_cols: Sequence[str],
     cap: int = 10,
+    class_hist_col: str = "age",
 ) -> DataFrame:
     """The whole exploratory analysis as one long table.
 
     Columns: ``section``, ``column_name``, ``metric``, ``value`` (double).
-    Sections: shape, summary, missing, class_balance, positive_rate, box,
-    frequency, capped_frequency and histogram. Each part is a small
+    Sections: shape, types (a metric per column names its data type), summary,
+    missing, class_balance, positive_rate, box, frequency, capped_frequency,
+    histogram and class_histogram. Each part is a small
     aggregate of the same input; persist the input first when it comes from
     a slow source.
     """
@@ -475,6 +530,10 @@ def profile_report(
     parts = [
         _long_rows(row_count(df), "shape", "*", {"rows": col("rows")}),
         _long_rows(row_count(df), "shape", "*", {"columns": F.lit(len(cols))}),
+        df.sparkSession.createDataFrame(
+            [("types", f.name, type_name(f.dataType), 1.0) for f in df.schema],
+            "section string, column_name string, metric string, value double",
+        ),
         _long_rows(describe(df, cols), "summary", col("column_name"),
                    {k: col(k) for k in summary}),
         _long_rows(null_profile(df), "missing", col("column_name"),
@@ -492,6 +551,10 @@ def profile_report(
         _keyed_rows(histogram(df, hist_cols), "histogram", col("column_name"),
                     F.format_string("bin=%d [%s, %s)", col("bin"), col("lower"), col("upper")),
                     col("count")),
+        _keyed_rows(histogram_by_class(df, class_hist_col, label), "class_histogram", class_hist_col,
+                    F.format_string("label=%s bin=%d [%s, %s)", col("label").cast("string"), col("bin"),
+                                    col("lower"), col("upper")),
+                    col("count")),
     ]
     out = parts[0]
     for part in parts[1:]:

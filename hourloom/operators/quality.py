@@ -220,3 +220,34 @@ def quality_report(
         "failure_rate",
         F.try_divide(F.col("failures"), F.col("checked")).cast("double"),
     )
+
+
+def repeated_lines(rows: DataFrame, file_col: str, line_cols: Sequence[str], vendors: DataFrame) -> DataFrame:
+    """Per file: its vendor, rows, lines that occur more than once and the surplus rows.
+
+    Two rows are the same line when all ``line_cols`` are equal, null matching null.
+    ``vendors`` names the vendor of each ``path``; unknown ones stay null.
+    """
+    lines = rows.groupBy(file_col, *line_cols).agg(F.count(F.lit(1)).alias("_n"))
+    files = lines.groupBy(file_col).agg(
+        F.sum("_n").alias("rows"),
+        F.count_if(F.col("_n") > 1).alias("repeated_lines"),
+        F.sum(F.col("_n") - 1).alias("extra_rows"),
+    )
+    named = vendors.select(F.col("path").alias(file_col), "vendor")
+    return files.join(named, file_col, "left").select(
+        file_col, "vendor", "rows", "repeated_lines", "extra_rows"
+    )
+
+
+def outliers_by_group(df: DataFrame, col: str, by: Sequence[str], whis: float = 1.5) -> DataFrame:
+    """Per group: rows, rows with a value, and values beyond the whole table's box-plot fences."""
+    fences = box_fences(df, col, whis).select("lower_fence", "upper_fence")
+    v = F.col(col).cast("double")
+    beyond = (v < F.col("lower_fence")) | (v > F.col("upper_fence"))
+    counts = df.crossJoin(F.broadcast(fences)).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(v).alias("checked"),
+        F.count_if(beyond).alias("outliers"),
+    )
+    return counts.withColumn("outlier_rate", F.try_divide("outliers", "checked"))

@@ -10,7 +10,7 @@ partially aggregated ``groupBy`` before they meet anything else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourloom.functions.hours import (
@@ -22,7 +22,7 @@ from hourloom.functions.hours import (
     key_is_valid,
     key_of_parts,
 )
-from hourloom.functions.paths import hour_folder_key
+from hourloom.functions.paths import hour_folder_key, is_data_file, path_hour_key
 
 SUCCEEDED = "SUCCEEDED"
 RUNNING = "RUNNING"
@@ -216,3 +216,40 @@ def hours_loaded_twice(runs: DataFrame) -> DataFrame:
         )
         .where(F.col("successes") >= 2)
     )
+
+
+def load_latency(events: DataFrame, runs: DataFrame, files: DataFrame, root: str) -> DataFrame:
+    """Per queued hour: when it was triggered, first loaded and last landed, and the delays.
+
+    Delays are seconds after the earliest trigger's delivery, negative when earlier,
+    and null when the hour has no successful load or no data file.
+    """
+    triggered = (
+        events.select(hour_key("event_time").alias("hour_key"), "delivered_at")
+        .where(F.col("hour_key").isNotNull())
+        .groupBy("hour_key")
+        .agg(F.min("delivered_at").alias("triggered_at"))
+    )
+    loaded = (
+        runs.where(F.col("status") == "SUCCEEDED")
+        .groupBy("hour_key")
+        .agg(F.min("ended_at").alias("first_loaded_at"))
+    )
+    landed = (
+        files.where(is_data_file("path", root))
+        .groupBy(path_hour_key("path", root).alias("hour_key"))
+        .agg(F.max("landed_at").alias("last_landed_at"))
+    )
+
+    def delay(to: str) -> Column:
+        return (F.unix_micros(to) - F.unix_micros("triggered_at")) / F.lit(1e6)
+
+    return (
+        triggered.join(loaded, "hour_key", "left")
+        .join(landed, "hour_key", "left")
+        .select(
+            "hour_key", "triggered_at", "first_loaded_at", "last_landed_at",
+            delay("first_loaded_at").alias("load_delay_seconds"),
+            delay("last_landed_at").alias("landing_delay_seconds"),
+        )
+    )

@@ -5,23 +5,17 @@ in one aggregation buffer, which does not survive a high-cardinality column
 (such as a utilization ratio) over billions of rows. Here a quantile is found
 the way a distributed sort would find it, but touching only what is needed:
 
-1. Every value gets a *monotone bucket*: its binary exponent and leading
-   mantissa bits, computed with built-in math. Counting rows per bucket is a
-   partially aggregated ``groupBy`` whose shuffle carries one row per bucket
-   and task, however hot a value is.
-2. Running sums over the (small) bucket table give each bucket's first and
-   last rank, and so the buckets that hold the wanted ranks (at most two per
-   probability).
-3. A second scan keeps only the values of those buckets (a broadcast
-   semi-join), collapses repeats and sorts each bucket in its own window
-   partition to read off the exact values.
-
-Everything is one lazy plan; only the final one-row-per-group result is small.
-``exact_quantiles`` takes this plan only when a group may hold too many
-distinct values for Spark's exact ``percentile`` buffer; a cheap distinct
-estimate decides.
-Group keys (column names, class labels) must be of low cardinality because
-the wanted ranks are broadcast.
+1. Repeats collapse: rows are counted per group and distinct value, however hot
+   a value is.
+2. Every distinct value gets a *monotone bucket*, its binary exponent and
+   leading mantissa bits. Running sums over the buckets of a group (a table
+   bounded by the number format, not by the data) give each bucket's first and
+   last rank, and so the buckets that hold the wanted ranks.
+3. Only the values of those buckets are sorted, each bucket in its own window
+   partition, to read off the exact values.
+
+One method serves every size, and everything is one lazy plan: the counts of
+step 1 are shuffled once and used twice.
 """
 
 from __future__ import annotations
@@ -36,9 +30,6 @@ from pyspark.sql import types as T
 BUCKET_BITS = 16
 # Relative rank error of the approximate quantiles (1 / accuracy).
 APPROX_ACCURACY = 10000
-# Most distinct values per group that exact quantiles may hold in one
-# aggregation buffer; larger groups take the bucketed plan.
-BUFFER_LIMIT = 2_000_000
 
 
 def unpivot_values(
@@ -97,50 +88,6 @@ def exact_quantiles(
     probs: Sequence[float],
     keys: Sequence[str] = (),
     prefix: str = "q",
-    buffer_limit: int = BUFFER_LIMIT,
-) -> DataFrame:
-    """Exact linearly interpolated quantiles per group.
-
-    For sorted values ``v[0..n-1]`` quantile ``p`` is
-    ``v[i] + (h - i) * (v[i+1] - v[i])`` with ``h = p * (n - 1)``, ``i = floor(h)``.
-
-    The plan is chosen behind a measured bound. One cheap job estimates the
-    distinct values of the largest group; when that is well below
-    ``buffer_limit``, Spark's exact ``percentile`` is used, whose buffer holds
-    one entry per distinct value and is then provably small. Beyond it the
-    bucketed two-pass plan (``bucketed_quantiles``) keeps every task bounded
-    whatever the cardinality.
-    """
-    gk = _group_cols(keys)
-    v = values.select(*keys, F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
-    if not keys:
-        v = v.withColumn("_all", F.lit(0))
-    widest = (
-        v.groupBy(*gk)
-        .agg(F.approx_count_distinct("_v", 0.05).alias("_d"))
-        .agg(F.max("_d"))
-        .first()[0]
-    )
-    if widest is not None and widest * 2 > buffer_limit:
-        return bucketed_quantiles(values, value, probs, keys, prefix)
-    # Repeats collapse in a code-generated hash aggregate first, so the
-    # percentile buffers receive one weighted row per distinct value.
-    freq = v.groupBy(*gk, "_v").agg(F.count(F.lit(1)).alias("_w"))
-    pct = F.percentile("_v", [float(p) for p in probs], F.col("_w"))
-    out = freq.groupBy(*gk).agg(F.sum("_w").alias("n"), pct.alias("_pq")).select(
-        *gk, "n", *[F.col("_pq")[i].alias(f"{prefix}{i}") for i in range(len(probs))]
-    )
-    return out.drop("_all") if not keys else out
-
-
-def bucketed_quantiles(
-    values: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    keys: Sequence[str] = (),
-    prefix: str = "q",
 ) -> DataFrame:
     """Exact linearly interpolated quantiles per group, for any cardinality.
 
@@ -149,10 +96,6 @@ def bucketed_quantiles(
     (for 1, 2, 3, 10 the quartiles are 1.75, 2.5 and 4.75). Nulls are ignored
     and repeats count. Returns ``keys..., n, <prefix>0 .. <prefix>{k-1}``, one
     row per group that has values.
-
-    Two passes over the values: the first counts rows per monotone bucket
-    (a tiny shuffle) and finds the buckets holding the wanted ranks; the
-    second keeps only the values of those few buckets and sorts them.
     """
     gk = _group_cols(keys)
     v = values.select(*keys, F.col(value).cast("double").alias("_v")).where(
@@ -160,74 +103,64 @@ def bucketed_quantiles(
     )
     if not keys:
         v = v.withColumn("_all", F.lit(0))
-    v = v.withColumn("_b", monotone_bucket("_v"))
-
-    # Pass 1: bucket totals, the rank range of every bucket and the group size.
+    # The coalesce keeps the bucket from being null-checked before the shuffle,
+    # so both uses of the counts share one exchange.
+    counts = (
+        v.groupBy(*gk, "_v")
+        .agg(F.count(F.lit(1)).alias("_w"))
+        .withColumn("_b", F.coalesce(monotone_bucket("_v"), F.lit(0)))
+    )
     running = Window.partitionBy(*gk).orderBy("_b").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     buckets = (
-        v.groupBy(*gk, "_b")
-        .agg(F.count(F.lit(1)).alias("_bw"))
+        counts.groupBy(*gk, "_b")
+        .agg(F.sum("_w").alias("_bw"))
         .withColumn("_end", F.sum("_bw").over(running))
         .withColumn("_start", F.col("_end") - F.col("_bw"))
         .withColumn("n", F.sum("_bw").over(Window.partitionBy(*gk)))
     )
-    # Wanted ranks: floor and ceiling of h = p * (n - 1), and their buckets.
-    ranks = (
-        buckets.select(
-            *gk,
-            "_b",
-            "_start",
-            "_end",
-            "n",
-            F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"),
+    # The ranks floor(h) and ceil(h) of each probability that lie in a bucket.
+    last = F.col("n") - 1
+    wanted_ranks = F.array_distinct(
+        F.flatten(
+            F.array(
+                *[
+                    F.array(F.floor(F.lit(float(p)) * last), F.ceil(F.lit(float(p)) * last))
+                    for p in probs
+                ]
+            )
         )
-        .withColumn("_h", F.col("_p") * (F.col("n") - 1))
-        .select(
-            *gk, "_b", "_start", "_end", "n", "_i", "_h",
-            F.explode(F.array(F.floor("_h").cast("long"), F.ceil("_h").cast("long"))).alias("_r"),
-        )
-        .where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end")))
     )
-    wanted = F.broadcast(ranks.select(*gk, "_b", "_start").distinct())
-
-    # Pass 2: only the values of the wanted buckets, sorted within each bucket.
+    wanted = buckets.select(
+        *gk,
+        "_b",
+        "_start",
+        "n",
+        F.filter(wanted_ranks, lambda r: (r >= F.col("_start")) & (r < F.col("_end"))).alias("_ranks"),
+    ).where(F.size("_ranks") > 0)
     in_bucket = Window.partitionBy(*gk, "_b").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     located = (
-        v.join(wanted, on=[*gk, "_b"])
-        .groupBy(*gk, "_b", "_start", "_v")
-        .agg(F.count(F.lit(1)).alias("_w"))
-        .withColumn("_cend", F.col("_start") + F.sum("_w").over(in_bucket))
-        .withColumn("_cstart", F.col("_cend") - F.col("_w"))
-    )
-    at_rank = (
-        located.join(F.broadcast(ranks.select(*gk, "_b", "_r").distinct()), on=[*gk, "_b"])
-        .where((F.col("_r") >= F.col("_cstart")) & (F.col("_r") < F.col("_cend")))
-        .select(*gk, "_r", "_v")
+        counts.join(wanted, on=[*gk, "_b"])
+        .withColumn("_to", F.col("_start") + F.sum("_w").over(in_bucket))
+        .withColumn("_from", F.col("_to") - F.col("_w"))
+        .withColumn("_ranks", F.filter("_ranks", lambda r: (r >= F.col("_from")) & (r < F.col("_to"))))
+        .where(F.size("_ranks") > 0)
     )
-    # Each probability needs the values at floor(h) and ceil(h).
-    targets = ranks.select(*gk, "n", "_i", "_h").distinct()
-    lo = at_rank.select(*gk, F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = at_rank.select(*gk, F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
-    q = (
-        targets.withColumn("_lo", F.floor("_h").cast("long"))
-        .withColumn("_hi", F.ceil("_h").cast("long"))
-        .join(lo, on=[*gk, "_lo"])
-        .join(hi, on=[*gk, "_hi"])
-        .withColumn(
-            "_q",
-            F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")),
-        )
-    )
-    out = q.groupBy(*gk, "n").agg(
-        *[
-            F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"{prefix}{i}")
-            for i in range(len(probs))
-        ]
+    found = located.groupBy(*gk, "n").agg(
+        F.map_from_entries(
+            F.flatten(F.collect_list(F.transform("_ranks", lambda r: F.struct(r, F.col("_v")))))
+        ).alias("_at")
     )
+
+    def quantile(p: float) -> Column:
+        h = F.lit(float(p)) * (F.col("n") - 1)
+        low, high = F.col("_at")[F.floor(h)], F.col("_at")[F.ceil(h)]
+        return low + (h - F.floor(h)) * (high - low)
+
+    out = found.select(*gk, "n", *[quantile(p).alias(f"{prefix}{i}") for i, p in enumerate(probs)])
     return out.drop("_all") if not keys else out
 
 

@@ -389,3 +389,19 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
     return profile.profile_report(
         _loans(spark, folder), LABEL, UTILIZATION, [AGE, OPEN_LINES], list(COUNT_COLUMNS)
     )
+
+
+def describe_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics of every other column within each class of the label."""
+    return profile.describe_by_class(_loans(spark, folder), LABEL, [c for c in ATTRIBUTES if c != LABEL])
+
+
+DESCRIBE_BY_CLASS_SQL = " UNION ALL ".join(
+    f"SELECT {LABEL} AS label, '{c}' AS column_name, count({q(c)})::BIGINT AS count, "
+    f"avg({q(c)}::DOUBLE) AS mean, stddev_samp({q(c)}::DOUBLE) AS stddev, "
+    f"min({q(c)})::DOUBLE AS min, quantile_cont({q(c)}::DOUBLE, 0.25) AS p25, "
+    f"quantile_cont({q(c)}::DOUBLE, 0.5) AS p50, quantile_cont({q(c)}::DOUBLE, 0.75) AS p75, "
+    f"max({q(c)})::DOUBLE AS max FROM loan_applicants WHERE {LABEL} IS NOT NULL GROUP BY 1"
+    for c in ATTRIBUTES
+    if c != LABEL
+)

@@ -345,3 +345,25 @@ SELECT hour_key, coalesce(source_rows, 0)::BIGINT AS source_rows, coalesce(targe
   coalesce(source_rows, 0) = coalesce(target_rows, 0) AS matches
 FROM s FULL OUTER JOIN t USING (hour_key)
 """
+
+
+def load_latency_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per queued hour, the delay from its trigger to its first load and its last file."""
+    return schedule.load_latency(
+        _t(spark, folder, SCHEDULE_EVENTS),
+        _t(spark, folder, INGEST_RUNS),
+        _t(spark, folder, LANDING_FILES),
+        LANDING_ROOT,
+    )
+
+
+LOAD_LATENCY_BY_HOUR_SQL = f"""
+WITH t AS (SELECT {S.hour_key_of('event_time')} AS hour_key, min(delivered_at) AS triggered_at
+  FROM schedule_events GROUP BY 1),
+l AS (SELECT hour_key, min(ended_at) AS first_loaded_at FROM ingest_runs WHERE status = 'SUCCEEDED' GROUP BY 1),
+d AS (SELECT hour_key, max(landed_at) AS last_landed_at FROM ({S.data_files()}) GROUP BY 1)
+SELECT hour_key, triggered_at, first_loaded_at, last_landed_at,
+  (epoch_us(first_loaded_at) - epoch_us(triggered_at)) / 1e6 AS load_delay_seconds,
+  (epoch_us(last_landed_at) - epoch_us(triggered_at)) / 1e6 AS landing_delay_seconds
+FROM t LEFT JOIN l USING (hour_key) LEFT JOIN d USING (hour_key) WHERE hour_key IS NOT NULL
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.hours import key_of_parts
 from hourloom.functions.values import to_target
-from hourloom.operators import clean, impute, profile
+from hourloom.operators import clean, impute, profile, quality
 from hourloom.plans import sql_text as S
 from hourloom.schema import (
     ATTRIBUTES,
@@ -21,8 +21,9 @@ from hourloom.schema import (
     ROW_NO,
     SOURCE_FILE,
     TARGET_TYPES,
+    UTILIZATION,
 )
-from hourloom.sources.tables import APPLICANT_ROWS, read_table
+from hourloom.sources.tables import APPLICANT_ROWS, FILE_VENDORS, read_table
 
 RAW_COLUMNS = (ROW_NO, *ATTRIBUTES, *HOUR_PARTS, SOURCE_FILE)
 
@@ -151,3 +152,53 @@ SELECT source_file, row_no,
   coalesce(inc, s.m + s.sd * sqrt(-2 * ln({_u('u1')})) * cos(2 * pi() * {_u('u2')})) AS monthly_income
 FROM t, s
 """
+
+
+def conversion_failures_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing hour and attribute, how many values fail conversion, and in which format."""
+    rows = _rows(spark, folder).withColumn("hour_key", key_of_parts())
+    return profile.conversion_failures_by_group(rows, TARGET_TYPES, ["hour_key"])
+
+
+CONVERSION_FAILURES_BY_HOUR_SQL = " UNION ALL ".join(
+    f"SELECT yyyy || mm || dd || hh AS hour_key, '{c}' AS column_name, "
+    f"count_if(NOT {S.missing(c)})::BIGINT AS checked, count_if({S.fails(c)})::BIGINT AS failures, "
+    f"(count_if({S.fails(c)}) / nullif(count_if(NOT {S.missing(c)}), 0))::DOUBLE AS failure_rate, "
+    f"count_if(NOT {S.missing(c)} AND regexp_full_match(trim({c}, ' '), "
+    f"'[+-]?[0-9]{{1,3}}(,[0-9]{{3}})+(\\.[0-9]+)?'))::BIGINT AS thousands_separators, "
+    f"count_if(NOT {S.missing(c)} AND regexp_matches({c}, '[０-９]'))::BIGINT AS fullwidth_digits "
+    f"FROM applicant_rows GROUP BY 1"
+    for c in ATTRIBUTES
+)
+
+
+def repeated_lines_in_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file and its vendor, the lines that the file itself repeats."""
+    vendors = read_table(spark, folder, FILE_VENDORS)
+    return quality.repeated_lines(_rows(spark, folder), SOURCE_FILE, [ROW_NO, *ATTRIBUTES], vendors)
+
+
+REPEATED_LINES_IN_FILES_SQL = f"""
+SELECT source_file, any_value(vendor) AS vendor, sum(n)::BIGINT AS rows,
+  count_if(n > 1)::BIGINT AS repeated_lines, sum(n - 1)::BIGINT AS extra_rows
+FROM (SELECT source_file, count(*) AS n FROM applicant_rows GROUP BY source_file, row_no, {', '.join(ATTRIBUTES)})
+LEFT JOIN file_vendors ON path = source_file GROUP BY source_file
+"""
+
+
+def outliers_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing hour, how many utilization values lie beyond the whole table's box-plot fences."""
+    rows = _rows(spark, folder).select(
+        key_of_parts().alias("hour_key"), to_target(UTILIZATION, TARGET_TYPES[UTILIZATION]).alias(UTILIZATION)
+    )
+    return quality.outliers_by_group(rows, UTILIZATION, ["hour_key"])
+
+
+OUTLIERS_BY_HOUR_SQL = f"""
+WITH t AS (SELECT yyyy || mm || dd || hh AS hour_key, {S.to_target(UTILIZATION)}::DOUBLE AS v FROM applicant_rows),
+f AS (SELECT quantile_cont(v, 0.25) AS a, quantile_cont(v, 0.75) AS b FROM t)
+SELECT hour_key, count(*)::BIGINT AS rows, count(v)::BIGINT AS checked,
+  count_if(v < a - 1.5 * (b - a) OR v > b + 1.5 * (b - a))::BIGINT AS outliers,
+  (count_if(v < a - 1.5 * (b - a) OR v > b + 1.5 * (b - a)) / nullif(count(v), 0))::DOUBLE AS outlier_rate
+FROM t, f GROUP BY hour_key
+"""

@@ -9,6 +9,7 @@ LANDING_FILES = "landing_files"
 LOAN_APPLICANTS = "loan_applicants"
 SCHEDULE_EVENTS = "schedule_events"
 INGEST_RUNS = "ingest_runs"
+FILE_VENDORS = "file_vendors"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

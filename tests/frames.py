@@ -14,6 +14,7 @@ PROJECT_TABLES = (
     "loan_applicants",
     "schedule_events",
     "ingest_runs",
+    "file_vendors",
 )
 
 

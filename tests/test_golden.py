@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hourloom.functions import hours as H
 from hourloom.functions.values import is_missing, to_target
 from hourloom.operators import clean, impute, profile, quality
-from hourloom.operators.stats import bucketed_quantiles, exact_quantiles, mode_value
+from hourloom.operators.stats import exact_quantiles, mode_value
 from hourloom.schema import ATTRIBUTES, CSV_SCHEMA, TARGET_TYPES
 
 GOLDEN = [
@@ -193,7 +193,7 @@ def test_impute_normal_is_repeatable(spark):
     assert all(a[(f"f{i % 7}", i)] == 1000 + i * 37 for i in range(200) if i % 3)
 
 
-def test_bucketed_quantiles_match_numpy(spark):
+def test_quantiles_match_numpy(spark):
     import numpy as np
 
     rng = np.random.default_rng(7)
@@ -206,10 +206,42 @@ def test_bucketed_quantiles_match_numpy(spark):
         [(int(g), float(v)) for g, v in zip(groups, vals)], "g int, v double"
     )
     probs = [0.0, 0.25, 0.333, 0.5, 0.75, 1.0]
-    for r in bucketed_quantiles(df, "v", probs, keys=["g"]).collect():
+    for r in exact_quantiles(df, "v", probs, keys=["g"]).collect():
         x = vals[groups == r["g"]]
         assert r["n"] == len(x)
         got = [r[f"q{i}"] for i in range(len(probs))]
         assert np.allclose(got, np.quantile(x, probs), rtol=1e-12, atol=0)
-    both = exact_quantiles(df, "v", probs, buffer_limit=10).first()
+    both = exact_quantiles(df, "v", probs).first()
     assert np.allclose([both[f"q{i}"] for i in range(len(probs))], np.quantile(vals, probs), rtol=1e-12, atol=0)
+
+
+def test_long_and_zero_numbers(spark):
+    import time
+
+    texts = ["2.4999999999999999999", "-2.5", "0e50", "-0.0E-99", "1" * 8000 + "x", "0" * 8000 + "7", "."]
+    df = spark.createDataFrame([(t,) for t in texts], "v string").coalesce(1)
+    start = time.monotonic()
+    got = [r[0] for r in df.select(to_target("v", TARGET_TYPES["age"])).collect()]
+    assert got == [2, -3, 0, 0, None, 7, None]
+    assert time.monotonic() - start < 10
+
+
+def test_deviation_of_large_values(spark):
+    rows = [(10**10 + i % 3,) for i in range(999)]
+    df = spark.createDataFrame(rows, "v long")
+    stats = impute._mean_and_stddev(df, "v").first()
+    assert stats["_mean"] == 10**10 + 1 and abs(stats["_sd"] - (666 / 998) ** 0.5) < 1e-12
+    assert impute._mean_and_stddev(df.limit(0), "v").first()["_mean"] is None
+
+
+def test_listed_paths_drop_scheme_and_host(spark):
+    from hourloom.sources.landing import below
+
+    cases = [
+        ("file:/data/landing/a.csv", "/data/landing", "landing/a.csv"),
+        ("file:///data/landing/a.csv", "file:///data/landing/", "landing/a.csv"),
+        ("hdfs://nn:8020/landing/yyyy=2024/a.csv", "/landing", "landing/yyyy=2024/a.csv"),
+        ("s3a://bucket/x/landing/a.csv", "s3a://bucket/x/landing", "landing/a.csv"),
+    ]
+    for path, root, expected in cases:
+        assert spark.createDataFrame([(path,)], "p string").select(below("p", root)).first()[0] == expected
