@@ -15,7 +15,15 @@ from hourloom.schema import MISSING_MARKER
 # An ASCII decimal number: optional sign, digits with an optional point,
 # optional exponent. ``1e+05``, ``-2.5``, ``.5`` and ``5.`` all qualify.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-ZERO_PATTERN = r"^[+-]?0*\.?0*([eE][+-]?[0-9]+)?\z"
+
+# What rounding to an integer does not need: the exponent of a zero, fraction
+# digits that the decimal type would round too early (2.4999... stays below
+# 2.5), and exponent digits beyond the fourth.
+SURPLUS_PATTERN = (
+    r"^( *[+-]?(?:0+\.?0*|\.0+))[eE][+-]?[0-9]+(?= *\z)"
+    r"|(\.[0-9]{17})[0-9]+"
+    r"|([eE][+-]?0*[1-9][0-9]{3})[0-9]+"
+)
 
 # Wide enough for any integer the target columns can hold, with room for
 # fractions that still round into range.
@@ -64,10 +72,10 @@ def to_target(c: Column | str, dtype: T.DataType) -> Column:
         v = t.try_cast(dtype)
         return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf")).cast(dtype)), v)
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        # Digits that the decimal type cannot hold are cut, not rounded: 2.4999... stays below 2.5.
-        cut = F.regexp_replace(t, r"(\.[0-9]{17})[0-9]+", "$1")
-        number = F.when(t.rlike(ZERO_PATTERN), F.lit("0")).otherwise(cut)
-        return F.round(number.try_cast(_EXACT_DECIMAL), 0).try_cast(dtype)
+        c = _col(c)
+        plain = (F.length(c) <= 18) & ~c.contains("e") & ~c.contains("E")
+        short = F.regexp_replace(c, SURPLUS_PATTERN, "$1$2$3")
+        return F.round(numeric_text(F.when(plain, c).otherwise(short)).try_cast(_EXACT_DECIMAL), 0).try_cast(dtype)
     raise ValueError(f"unsupported target type {dtype.simpleString()}")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,18 @@ def row_count(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _moments_by_column(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, minimum and maximum of each column, in one wide aggregate."""
+
+    def of(c: str) -> Column:
+        v = F.col(quote(c)).cast("double")
+        stats = (F.count(v), F.avg(v), F.stddev_samp(v), F.min(v), F.max(v))
+        names = ("count", "mean", "stddev", "min", "max")
+        return F.struct(F.lit(c).alias("column_name"), *[s.alias(n) for s, n in zip(stats, names)])
+
+    return df.agg(F.array(*[of(c) for c in cols]).alias("c")).select(F.inline("c"))
+
+
 def describe(
     df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True
 ) -> DataFrame:
@@ -50,10 +62,9 @@ def describe(
     nulls.
     """
     cols = _numeric_columns(df, cols)
-    long = unpivot_values(df, cols)
-    m = moments(long, "value", ["column_name"])
+    m = _moments_by_column(df, cols)
     q = quantiles(
-        long, "value", [0.25, 0.5, 0.75], ["column_name"], prefix="p", exact=exact
+        unpivot_values(df, cols), "value", [0.25, 0.5, 0.75], ["column_name"], prefix="p", exact=exact
     ).drop("n")
     names = column_names(df.sparkSession, cols)
     out = names.join(F.broadcast(m), "column_name", "left").join(

@@ -218,11 +218,11 @@ def test_quantiles_match_numpy(spark):
 def test_long_and_zero_numbers(spark):
     import time
 
-    texts = ["2.4999999999999999999", "-2.5", "0e50", "-0.0E-99", "1" * 8000 + "x", "0" * 8000 + "7", "."]
+    texts = ["2.4999999999999999999", "-2.5", "0e50", "-0.0E-99", "1" * 8000 + "x", "0" * 8000 + "7", ".", "1e-99999999", "1e99999999"]
     df = spark.createDataFrame([(t,) for t in texts], "v string").coalesce(1)
     start = time.monotonic()
     got = [r[0] for r in df.select(to_target("v", TARGET_TYPES["age"])).collect()]
-    assert got == [2, -3, 0, 0, None, 7, None]
+    assert got == [2, -3, 0, 0, None, 7, None, 0, None]
     assert time.monotonic() - start < 10
 
 
