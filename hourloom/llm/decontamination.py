@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from hourloom.llm.frames import small_batches, utf8
+from hourloom.llm.frames import matching_rows, row_key, small_batches, utf8
 
 WINDOW = 13
 SHARD_WORDS = 1 << 20
@@ -339,8 +339,8 @@ def hit_words(passages: DataFrame):
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents of ``docs`` that are not contaminated, unchanged. A row without
-    an id stays, as no result can name it."""
-    passages = benchmark_passages(docs, benchmark, id_col, text_col)
-    bad = passages.filter(contaminated(passages)).select(F.col(id_col).alias("__bad")).distinct()
-    return docs.join(bad, docs[id_col] == bad["__bad"], "left_anti")
+    """The documents of ``docs`` that are not contaminated, unchanged. Rows that share
+    an id, or have none, are judged each by its own text."""
+    keyed = docs.select(row_key(docs, id_col, text_col).alias("key"), docs[text_col].alias("text"))
+    passages = benchmark_passages(keyed, benchmark, "key", "text")
+    return matching_rows(docs, passages.filter(contaminated(passages)), id_col, text_col, "left_anti")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hourloom.session import fresh_dir
 
@@ -24,6 +25,19 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in lower])
 
 
+def row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
+    """Id and text hash of a row, which tell rows apart that share an id or have none.
+    In order, smaller ids come first and rows without one last."""
+    id_ = docs[id_col]
+    return F.struct(id_.isNull().alias("unnamed"), id_.alias("id"), F.xxhash64(docs[text_col]).alias("mark"))
+
+
+def matching_rows(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str, how: str) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is in ``keys.key`` (``how`` left_semi) or is not (left_anti)."""
+    named = keys.select(F.col("key.id").alias("__id"), F.col("key.mark").alias("__mark")).distinct()
+    return docs.join(named, docs[id_col].eqNullSafe(named["__id"]) & (F.xxhash64(docs[text_col]) == named["__mark"]), how)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and read it back, so that its
     lineage ends there and a lost executor costs no recomputation."""

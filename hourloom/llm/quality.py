@@ -8,7 +8,7 @@ pooled vectors of its words, scored by a small network with two layers.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -188,20 +188,10 @@ def train(features: np.ndarray, labels: np.ndarray, hidden: int = 32, epochs: in
     return net
 
 
-def quality_scores(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", train_rows: int = TRAIN_ROWS
-) -> DataFrame:
-    """``(id_col, score double)`` for every row of ``docs``: how likely its label is 1.
-
-    Word vectors come from all texts. The network learns from at most ``train_rows``
-    labelled documents, chosen by a hash of their ids; ``labels`` holds ``id_col`` and
-    ``label_col`` (0 or 1, nulls ignored). Only the text counts for a score. A null
-    text is scored as an empty one, repeated rows stay repeated, and an empty table
-    gives no rows.
-    """
-    session = docs.sparkSession
+def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, train_rows: int) -> Callable[[pa.Array], np.ndarray]:
+    """Learn from ``docs`` and ``labels``, and return the function that scores a column of texts in a task."""
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    vectors = session.sparkContext.broadcast(word_vectors(docs, text_col))
+    vectors = docs.sparkSession.sparkContext.broadcast(word_vectors(docs, text_col))
     known = (
         labels.select(labels[id_col].alias("id"), labels[label_col].cast("double").alias("label"))
         .filter("id IS NOT NULL AND label IN (0, 1)")
@@ -218,18 +208,46 @@ def quality_scores(
     pooled = np.frombuffer(b"".join(sample["pooled"]), np.float32).reshape(len(sample), 2 * DIMS + 2)
     order = np.lexsort([*pooled.T[:3], sample["label"]])
     net = train(pooled[order], sample["label"].to_numpy()[order])
+    return lambda texts: net.probabilities(pool(utf8(texts), vectors.value))
+
+
+def quality_scores(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", train_rows: int = TRAIN_ROWS
+) -> DataFrame:
+    """``(id_col, score double)`` for every row of ``docs``: how likely its label is 1.
+
+    Word vectors come from all texts. The network learns from at most ``train_rows``
+    labelled documents, chosen by a hash of their ids; ``labels`` holds ``id_col`` and
+    ``label_col`` (0 or 1, nulls ignored). Only the text counts for a score. A null
+    text is scored as an empty one, repeated rows stay repeated, and an empty table
+    gives no rows.
+    """
+    scores = fit(docs, labels, id_col, text_col, label_col, train_rows)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
-            scores = net.probabilities(pool(utf8(batch.column("text")), vectors.value))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores, pa.float64())], ["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores(batch.column("text")), pa.float64())], ["id", "score"])
 
+    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(score, f"id {kind}, score double").withColumnRenamed("id", id_col)
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """The documents of ``docs`` that score ``threshold`` or more, unchanged; rows without an id stay."""
-    scores = quality_scores(docs, labels, id_col, text_col)
-    low = scores.filter(F.col("score") < threshold).select(F.col(id_col).alias("__low")).distinct()
-    return docs.join(low, docs[id_col] == low["__low"], "left_anti")
+def keep_good(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    threshold: float = THRESHOLD,
+    train_rows: int = TRAIN_ROWS,
+) -> DataFrame:
+    """The documents of ``docs`` that score ``threshold`` or more, unchanged. Each row is
+    judged by its own text where it stands, so nothing is shuffled for it."""
+    scores = fit(docs, labels, id_col, text_col, label_col, train_rows)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, text_col, BATCH_BYTES):
+            yield batch.filter(pa.array(scores(batch.column(text_col)) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

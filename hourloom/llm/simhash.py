@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.llm.components import connected
-from hourloom.llm.frames import small_batches, utf8
+from hourloom.llm.frames import matching_rows, row_key, small_batches, utf8
 
 MAX_BITS = 4
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -261,9 +261,13 @@ def near_duplicates(
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents of ``docs``, one of each group of near duplicates: the one with
-    the smallest id. Columns stay as they are. Rows without an id stay too, since
-    no other row can stand for them by name."""
-    groups = near_duplicates(docs, id_col, text_col, width, max_bits)
-    losers = groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("__loser")).distinct()
-    return docs.join(losers, docs[id_col] == losers["__loser"], "left_anti")
+    """The documents of ``docs``, one row of each group of near duplicates: the one with
+    the smallest id. Columns stay as they are. Rows that share an id are judged each by
+    its own text, rows without an id stay only where their group has no other, and of
+    rows that repeat both id and text one stays."""
+    keyed = docs.select(row_key(docs, id_col, text_col).alias("key"), docs[text_col].alias("text"))
+    groups = near_duplicates(keyed, "key", "text", width, max_bits).groupBy("key", "component_id").agg(F.count("*").alias("n")).checkpoint()
+    repeated = groups.filter("key <=> component_id AND n > 1")
+    others = groups.filter("NOT key <=> component_id OR n > 1")
+    single = matching_rows(docs, others, id_col, text_col, "left_anti")
+    return single.union(matching_rows(docs, repeated, id_col, text_col, "left_semi").dropDuplicates([id_col, text_col]))

@@ -77,3 +77,11 @@ def test_drops_contaminated_only(spark, docs):
     assert kept.columns == frame.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 4]
     assert D.drop_contaminated(frame, bench.limit(0)).count() == 4
     assert D.benchmark_passages(frame.limit(0), bench).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_text(spark, docs):
+    item = " ".join(f"w{i}" for i in range(20))
+    frame = docs([(1, item), (1, "clean words"), (None, item), (None, None), (2, ""), (2, "")])
+    bench = spark.createDataFrame([("a", item)], "item_id string, text string")
+    kept = [(r["doc_id"], r["text"]) for r in D.drop_contaminated(frame, bench).collect()]
+    assert sorted(kept, key=str) == sorted([(1, "clean words"), (None, None), (2, ""), (2, "")], key=str)

@@ -82,5 +82,12 @@ def test_keeps_one_of_each_group_and_all_columns(spark, docs):
     frame = frame.withColumn("component_id", F.lit(7)).withColumn("id", F.lit("x"))
     kept = keep_one(frame)
     assert kept.columns == frame.columns
-    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "2", "None"]
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "2"]
     assert near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_text(docs):
+    one, other = (" ".join(f"{w}{i}" for i in range(60)) for w in ("red", "blue"))
+    frame = docs([(5, one), (3, one), (5, other), (5, other), (None, other), (None, None), (None, None)])
+    kept = [(r["doc_id"], r["text"]) for r in keep_one(frame).collect()]
+    assert sorted(kept, key=str) == sorted([(3, one), (5, other), (None, None)], key=str)
