@@ -7,9 +7,11 @@ the tables registered as views.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hourloom.operators import clean, impute, profile, quality
+from hourloom.operators import clean, impute, profile, quality, risk
 from hourloom.plans.sql_text import q
 from hourloom.schema import (
     AGE,
@@ -405,3 +407,11 @@ DESCRIBE_BY_CLASS_SQL = " UNION ALL ".join(
     for c in ATTRIBUTES
     if c != LABEL
 )
+
+
+def default_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every applicant with a probability of serious delinquency. How well the model
+    ranks the applicants held out goes to the log."""
+    scored = risk.default_risk(_loans(spark, folder)).checkpoint()
+    logging.getLogger(__name__).info("area under the ROC curve, held-out rows: %s", risk.area_under_roc(scored))
+    return scored

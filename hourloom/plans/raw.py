@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.hours import key_of_parts
 from hourloom.functions.values import to_target
-from hourloom.operators import clean, impute, profile, quality
+from hourloom.operators import clean, delivery, impute, profile, quality
 from hourloom.plans import sql_text as S
 from hourloom.schema import (
     ATTRIBUTES,
@@ -23,7 +23,8 @@ from hourloom.schema import (
     TARGET_TYPES,
     UTILIZATION,
 )
-from hourloom.sources.tables import APPLICANT_ROWS, FILE_VENDORS, read_table
+from hourloom.session import fresh_dir
+from hourloom.sources.tables import APPLICANT_ROWS, FILE_VENDORS, LANDING_FILES, read_table
 
 RAW_COLUMNS = (ROW_NO, *ATTRIBUTES, *HOUR_PARTS, SOURCE_FILE)
 
@@ -202,3 +203,48 @@ SELECT hour_key, count(*)::BIGINT AS rows, count(v)::BIGINT AS checked,
   (count_if(v < a - 1.5 * (b - a) OR v > b + 1.5 * (b - a)) / nullif(count(v), 0))::DOUBLE AS outlier_rate
 FROM t, f GROUP BY hour_key
 """
+
+
+def clean_applicants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered line once, typed and ready for analysis.
+
+    Two tables are written to a new folder under the shared one: ``clean`` with the
+    typed rows, which is returned, and ``rejected`` with the lines that the target types
+    cannot take, as they landed, and the names of their failing columns.
+    """
+    lines = delivery.delivered_lines(_rows(spark, folder), read_table(spark, folder, LANDING_FILES)).checkpoint()
+    base = fresh_dir(spark, "applicants")
+    lines.where(F.size("failing") > 0).write.parquet(f"{base}/rejected")
+    typed = delivery.typed_lines(lines)
+    typed.write.parquet(f"{base}/clean")
+    return spark.read.schema(typed.schema).parquet(f"{base}/clean")
+
+
+CLEAN_APPLICANTS_SQL = f"""
+WITH f AS (SELECT path, first_value(path) OVER (PARTITION BY etag ORDER BY landed_at NULLS LAST, path) AS first_path
+           FROM landing_files WHERE etag IS NOT NULL),
+l AS (SELECT DISTINCT source_file, row_no, {', '.join(ATTRIBUTES)} FROM applicant_rows r
+      WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.path = r.source_file AND f.path <> f.first_path))
+SELECT source_file, row_no, {S.typed_select()} FROM l WHERE NOT ({' OR '.join(S.fails(c) for c in ATTRIBUTES)})
+"""
+
+
+def vendor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery volume and faults per vendor and day, to take up with the vendor."""
+    listing, vendors = (read_table(spark, folder, t) for t in (LANDING_FILES, FILE_VENDORS))
+    return delivery.vendor_scorecard(listing, vendors, _rows(spark, folder))
+
+
+VENDOR_SCORECARD_SQL = f"""
+WITH d AS ({S.data_files()}),
+f AS (SELECT *, etag IS NOT NULL AND path <> first_value(path) OVER (PARTITION BY etag ORDER BY landed_at NULLS LAST, path) AS resent FROM d),
+v AS (SELECT path, min(vendor) AS vendor FROM file_vendors GROUP BY 1),
+r AS (SELECT source_file, count(*) AS n, sum({' + '.join(S.missing(c) + '::INT' for c in ATTRIBUTES)}) AS missing,
+        sum({' + '.join(f'coalesce({S.fails(c)}, false)::INT' for c in ATTRIBUTES)}) AS failures
+      FROM applicant_rows GROUP BY 1)
+SELECT v.vendor, strptime(left(f.hour_key, 8), '%Y%m%d')::DATE AS day, count(*) AS files,
+  count_if(f.landed_at >= strptime(f.hour_key || '00+00', '%Y%m%d%H%M%z') + INTERVAL 1 HOUR)::BIGINT AS late_files,
+  count_if(f.resent)::BIGINT AS resent_files, count_if(r.n IS NULL)::BIGINT AS empty_files,
+  coalesce(sum(r.n), 0)::BIGINT AS rows, coalesce(sum(r.missing), 0)::BIGINT AS missing, coalesce(sum(r.failures), 0)::BIGINT AS failures
+FROM f LEFT JOIN v USING (path) LEFT JOIN r ON r.source_file = f.path GROUP BY ALL
+"""

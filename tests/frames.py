@@ -49,7 +49,8 @@ def _norm(v):
             if v.tzinfo is None:
                 v = v.replace(tzinfo=dt.timezone.utc)
             return v.astimezone(dt.timezone.utc).isoformat()
-        return v.isoformat()
+        # DuckDB hands dates over as timestamps at midnight.
+        return dt.datetime(v.year, v.month, v.day, tzinfo=dt.timezone.utc).isoformat()
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, bool):
