@@ -15,6 +15,7 @@ from hourloom.llm.frames import small_batches, unused, utf8, without
 
 MIN_CHARS = 40
 MIN_DOCS = 5
+HOT_LINES = 1000
 
 
 def line_keys(text: bytes, min_chars: int = MIN_CHARS) -> list[bytes | None]:
@@ -75,18 +76,20 @@ def drop_common_lines(
     and not counted.
 
     Only a hash for each distinct long line of a document is shuffled to count it, in
-    partial sums first, so a line that a third of the documents hold costs no more
-    than another. The texts move once, to meet the hashes they lose.
+    partial sums first. The ``HOT_LINES`` most common lines are then sent to all tasks,
+    so a line that a third of the documents hold is met where its documents are, and
+    no other line can fill a task. The texts move once, to meet the hashes they lose.
     """
     docs = without(docs, "n_lines", "n_dropped")
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).filter("id IS NOT NULL")
     id_type = rows.schema["id"].dataType.simpleString()
     keys = rows.mapInArrow(_document_keys(min_chars), f"key binary, id {id_type}").distinct().checkpoint()
-    common = keys.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("keeper")).filter(F.col("n") >= min_docs)
+    counts = keys.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
+    common = counts.filter(F.col("n") >= min_docs).checkpoint()
+    hot = F.broadcast(common.orderBy(F.desc("n"), "key").limit(HOT_LINES))
+    held = keys.join(hot, "key").union(keys.join(hot, "key", "left_anti").join(common, "key"))
     drop_id, drop_keys = unused(docs, "drop_id"), unused(docs, "drop_keys")
-    drops = (
-        keys.join(common, "key").filter("id != keeper").groupBy(F.col("id").alias(drop_id)).agg(F.collect_set("key").alias(drop_keys))
-    )
+    drops = held.filter("id != keeper").groupBy(F.col("id").alias(drop_id)).agg(F.collect_set("key").alias(drop_keys))
     joined = docs.join(drops, docs[id_col] == drops[drop_id], "left").drop(drop_id)
     schema = StructType([*docs.schema.fields, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
     return joined.mapInArrow(_rebuild(text_col, drop_keys, schema, min_chars), schema)
