@@ -94,12 +94,13 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = count_tokens(docs, "english").checkpoint()
     for _ in range(2):
         commit(path, "load", changes(None, counts))
-    first = counts.groupBy("copy_of").agg(F.min("doc_id").alias("first_id"))
-    copies = counts.join(first, "copy_of").filter("doc_id != first_id").select("doc_id")
-    commit(path, "withdraw copies", changes(counts.join(copies, "doc_id", "left_semi"), None))
+    text_and_id = ["copy_of", "doc_id"]
+    firsts = counts.groupBy("copy_of").agg(F.min("doc_id").alias("doc_id"))
+    copies = counts.filter("copy_of IS NOT NULL").join(firsts, text_and_id, "left_anti")
+    commit(path, "withdraw copies", changes(copies, None))
     foreign = F.col("lang") != "en"
-    left = counts.filter(foreign).join(copies, "doc_id", "left_anti")
-    again = docs.filter(foreign).join(copies, "doc_id", "left_anti")
+    left = counts.filter(foreign).join(copies.select(text_and_id), text_and_id, "left_anti")
+    again = docs.filter(foreign).join(copies.select(text_and_id), text_and_id, "left_anti")
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS)
     commit(path, "recount", changes(left, count_tokens(again, "multilingual", ranks)))
     return totals(spark, path)
