@@ -8,10 +8,11 @@ the tables registered as views.
 from __future__ import annotations
 
 import logging
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourloom.operators import clean, impute, profile, quality, risk
+from hourloom.operators import clean, correlation, impute, profile, quality, risk
 from hourloom.plans.sql_text import q
 from hourloom.schema import (
     AGE,
@@ -409,6 +410,24 @@ DESCRIBE_BY_CLASS_SQL = " UNION ALL ".join(
 )
 
 
+def attribute_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each pair of attributes moves together. Sentinels such as 98 and
+    extreme values distort the correlation of values more than that of ranks."""
+    return correlation.correlations(_loans(spark, folder), ATTRIBUTES)
+
+
+_MEAN_RANK = "rank() OVER (ORDER BY {0}) + (count(*) OVER (PARTITION BY {0}) - 1) / 2.0"
+ATTRIBUTE_CORRELATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, count(*)::BIGINT AS n, "
+    "CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS pearson, "
+    "CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(rank_x, rank_y) END AS spearman "
+    f"FROM (SELECT x, y, {_MEAN_RANK.format('x')} AS rank_x, {_MEAN_RANK.format('y')} AS rank_y "
+    f"FROM (SELECT {q(a)}::DOUBLE AS x, {q(b)}::DOUBLE AS y FROM loan_applicants) "
+    "WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y))"
+    for a, b in combinations(ATTRIBUTES, 2)
+)
+
+
 def default_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every applicant with a probability of serious delinquency. How well the model
     ranks the applicants held out goes to the log."""
