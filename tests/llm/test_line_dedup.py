@@ -3,6 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from hourloom.llm import line_dedup
 from hourloom.llm.line_dedup import drop_common_lines
 
 
@@ -32,3 +33,11 @@ def test_matches_plain_counting(spark, docs):
     assert sorted(((r["doc_id"], r["text"], r["n_lines"], r["n_dropped"]) for r in got.collect()), key=str) == plain(rows)
     assert sum(r[3] for r in plain(rows)) > 50
     assert drop_common_lines(frame.limit(0)).count() == 0
+
+
+def test_lines_beyond_the_most_common_ones_are_dropped_too(docs, monkeypatch):
+    monkeypatch.setattr(line_dedup, "HOT_LINES", 1)
+    common = [letter * 50 for letter in "abc"]
+    table = docs([(i, "\n".join([*common[: 2 + (i > 1)], f"own {i}"])) for i in range(8)])
+    kept = {r["doc_id"]: r["text"] for r in line_dedup.drop_common_lines(table).collect()}
+    assert kept == {i: f"own {i}" for i in range(7)} | {7: "\n".join([*common, "own 7"])}
