@@ -2,6 +2,7 @@
 
 import pytest
 
+from hourloom.operators import correlation
 from hourloom.operators.correlation import correlations
 
 
@@ -22,3 +23,12 @@ def test_gaps_ties_and_constant_columns(spark):
 
 def test_empty_table_lists_every_pair(spark):
     assert _found(spark, []) == dict.fromkeys([("a", "b"), ("a", "c"), ("b", "c")], (0, None, None))
+
+
+def test_rare_values_are_ranked_like_frequent_ones(spark, monkeypatch):
+    rows = [(float(i % 7), float(i * i % 11), i % 3) for i in range(60)]
+    expected = _found(spark, rows)
+    monkeypatch.setattr(correlation, "HOT_VALUES", 1)
+    found = _found(spark, rows)
+    for pair, numbers in expected.items():
+        assert found[pair] == pytest.approx(numbers)
