@@ -76,7 +76,8 @@ class Best:
         floor = least.sum()
         if floor + rest[0] < bar:
             return
-        essential = int(np.searchsorted(-rest, floor - bar, "right")) if np.isfinite(bar) else len(terms)
+        # Every term is essential where even the least possible score reaches the bar.
+        essential = min(int(np.searchsorted(-rest, floor - bar, "right")), len(terms)) if np.isfinite(bar) else len(terms)
         used = terms[:essential]
         partial = query[used] @ postings[used] if essential else np.zeros(len(ids), postings.dtype)
         rows = np.flatnonzero(ids != self.ids[nth])

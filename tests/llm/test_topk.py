@@ -25,3 +25,12 @@ def test_matches_plain_search(spark):
         assert sorted(map(tuple, top_k(frame, asked).collect())) == plain(rows, queries, 5)
     assert top_k(frame.limit(0), asked).count() == 0 == top_k(frame, asked.limit(0)).count()
     assert top_k(frame.filter("vec_id < 3"), asked.filter("vec_id = 0"), k=9).count() == 2
+
+
+def test_least_scores_that_reach_the_result(spark):
+    copies = [(i, [3, -2, 5]) for i in range(3000)]
+    mixed = [(i, [i % 7, -i % 5, i % 3]) for i in range(3000)]
+    for rows in (copies, mixed):
+        queries = [(0, rows[0][1]), (5000, [0, 0, 0]), (5001, [1, 1, 1]), (5002, [])]
+        vectors, asked = (spark.createDataFrame(r, "vec_id long, embedding array<long>").coalesce(1) for r in (rows, queries))
+        assert sorted(map(tuple, top_k(vectors, asked).collect())) == plain(rows, queries, 5)
