@@ -1,6 +1,7 @@
 """Find credentials in texts, with a random forest that removes false alarms.
 
-Any long run of key-like characters is a candidate. What tells a credential from a
+Any long run of key-like characters is a candidate, and so is whatever is assigned to
+a name that stands for a credential, however short and with any signs. What tells a credential from a
 long word or a file name is learnt from labelled findings: its length, how often it
 changes between letters and digits, how much of it are words of the corpus, where the
 document comes from, and the words beside it. All of it are DataFrame operations.
@@ -16,8 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-ASSIGNED = r"(?i)(token|secret|passw(or)?d|api[_-]?key|credential)s?[\"']?\s*[=:]\s*[\"']?$"
+_NAMED = r"(?i:(?:token|secret|passw(?:or)?d|api[_-]?key|credential)s?)[\"']?\s*+[=:]++>?\s*+[\"']?"
+ASSIGNMENT = _NAMED + r"(?=[^\s\"'])"
+ASSIGNED = _NAMED + "$"
+# Up to the closing quote of the line.
+_QUOTED = r"""(?<=")(?:[^"\\\r\n]|\\.)++(?=")|(?<=')(?:[^'\\\r\n]|\\.)++(?=')"""
+# Up to white space, without closing signs, or to the next assignment of a list such as a=1&b=2.
+_CLOSING = r"""(?![.,;&)\]}>"']*+(?:\s|\z))"""
+_PLAIN = rf"""(?:[^\s.,;&)\]}}>"']|[.)\]}}>"']{_CLOSING}|[,;&]{_CLOSING}(?![\w.-]++=))++"""
+# A long run ends where an assignment begins, so that it cannot swallow one.
+_RUN = rf"(?=[A-Za-z0-9+/_=-]{{20}})(?:(?!{ASSIGNMENT})[A-Za-z0-9+/_=-]){{20,}}+"
+CANDIDATE = f"{ASSIGNMENT}(?:{_QUOTED}|{_PLAIN})|{_RUN}"
 CONTEXT = 60
 TRAIN_ROWS = 10_000
 NUMBERS = ["length", "transitions", "digits", "variety", "word_share"]
@@ -31,6 +41,12 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.monotonically_increasing_id().alias("row"), docs[id_col].alias("id"), docs[path_col].cast("string").alias("path"),
         F.split(text, CANDIDATE, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("found"),
     )
+    # The name before an assigned value belongs to the text around it.
+    rows = rows.withColumn("names", F.transform("found", lambda value: F.regexp_extract(value, f"^{ASSIGNMENT}", 0))).select(
+        "row", "id", "path",
+        F.transform("gaps", lambda gap, i: F.concat(gap, F.coalesce(F.get("names", i), F.lit("")))).alias("gaps"),
+        F.transform("found", lambda value, i: F.substr(value, F.length(F.get("names", i)) + 1)).alias("found"),
+    )
     around = F.transform("found", lambda value, i: F.struct(
         value.alias("value"), F.length(F.get("gaps", i)).alias("gap"),
         F.substring(F.get("gaps", i), -CONTEXT, CONTEXT).alias("before"), F.substring(F.get("gaps", i + 1), 1, CONTEXT).alias("after"),

@@ -22,3 +22,24 @@ def test_finds_assigned_values_and_not_long_words(spark, docs):
     got = {tuple(r)[:4] for r in find_secrets(frame).collect() if r["doc_id"] is not None}
     assert got == truth
     assert find_secrets(frame.limit(0)).count() == 0
+
+
+def test_proposes_assigned_values_of_any_length_and_signs(spark, docs):
+    # All credentials here are made up for this test.
+    texts = {
+        'é password = "hu$nter!2" and more': ["hu$nter!2"],
+        "Password: p@ss.w0rd!, then go on.": ["p@ss.w0rd!"],
+        "{'api_key': 'k-1', \"secret\": \"two words\"}": ["k-1", "two words"],
+        "https://host/a?token=ab.12&user=me": ["ab.12"],
+        "some/long/path/to/settings/DB_PASSWORD=x9!": ["some/long/path/to/settings/DB_", "x9!"],
+        "MY_TOKEN=abcdefgh12345678": ["abcdefgh12345678"],
+        'secret => "' + "Ab1$" * 3000 + '"': ["Ab1$" * 3000],
+        'password = "" or short-run and token=': [],
+        "x" * 30_000 + " token====================": ["x" * 30_000, "token===================="],
+    }
+    frame = docs(list(enumerate(texts)))
+    found = sorted((r["id"], r["start"], r["end"], r["value"]) for r in candidates(frame).collect())
+    expected = [(i, t.index(v), t.index(v) + len(v), v) for i, (t, values) in enumerate(texts.items()) for v in values]
+    assert found == sorted(expected)
+    secrets = {r["value"] for r in find_secrets(frame).collect()}
+    assert {"hu$nter!2", "p@ss.w0rd!", "k-1", "two words", "ab.12", "x9!"} <= secrets
