@@ -30,6 +30,7 @@ _RUN = rf"(?=[A-Za-z0-9+/_=-]{{20}})(?:(?!{ASSIGNMENT})[A-Za-z0-9+/_=-]){{20,}}+
 CANDIDATE = f"{ASSIGNMENT}(?:{_QUOTED}|{_PLAIN})|{_RUN}"
 CONTEXT = 60
 TRAIN_ROWS = 10_000
+WORD_TEXTS = 5
 NUMBERS = ["length", "transitions", "digits", "variety", "word_share"]
 
 
@@ -56,16 +57,38 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return each.withColumn("end", end.cast("long")).withColumn("start", F.col("end") - F.length("value")).drop("row", "pos", "gap")
 
 
+def _letter_runs(text: Column) -> Column:
+    """The runs of four or more letters, in lower case; ``someName`` is two runs."""
+    runs = F.split(text, r"[^\p{L}]+|(?<=\p{Ll})(?=\p{Lu})")
+    return F.transform(F.filter(runs, lambda run: F.length(run) >= 4), F.lower)
+
+
+def corpus_words(docs: DataFrame, text_col: str = "text", min_texts: int = WORD_TEXTS) -> DataFrame:
+    """``word`` for each run of letters that stands in ``min_texts`` different texts or
+    more (64 at most). Copies of a text count once, so a key does not become a word by
+    being copied. Each text marks one of 64 bits, so a word in barely enough texts can
+    be missed."""
+    text = docs[text_col]
+    bit = F.expr("shiftleft(1L, cast(pmod(mark, 64) AS int))")
+    each = docs.select(F.xxhash64(text).alias("mark"), F.explode(F.array_distinct(_letter_runs(text))).alias("word"))
+    return each.groupBy("word").agg(F.bit_count(F.bit_or(bit)).alias("texts")).filter(F.col("texts") >= min_texts).select("word")
+
+
+def with_known(found: DataFrame, words: DataFrame) -> DataFrame:
+    """``found`` with ``known``, the number of characters of each value that are in ``words``."""
+    runs = found.select("value").distinct().select("value", F.explode(_letter_runs(F.col("value"))).alias("word"))
+    known = runs.join(words, "word").groupBy("value").agg(F.sum(F.length("word")).alias("known"))
+    return found.join(known, "value", "left").withColumn("known", F.coalesce("known", F.lit(0)))
+
+
 def _word(text: Column, pattern: str) -> Column:
     return F.lower(F.regexp_extract(text, pattern, 1))
 
 
 def features(found: DataFrame) -> DataFrame:
-    """``found`` with the numbers and words that the forest looks at."""
+    """``found``, with its ``known`` characters, and the numbers and words that the forest looks at."""
     value = F.col("value")
     length = F.length(value)
-    letters = F.regexp_replace(value, "[^A-Za-z]+", " ")
-    words = F.aggregate(F.filter(F.split(letters, " "), lambda w: F.length(w) >= 4), F.lit(0), lambda n, w: n + F.length(w))
     changes = F.length(F.regexp_replace(value, "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])", " ")) - length
     return found.select(
         "*",
@@ -73,7 +96,7 @@ def features(found: DataFrame) -> DataFrame:
         (changes / length).alias("transitions"),
         (F.length(F.regexp_replace(value, "[^0-9]+", "")) / length).alias("digits"),
         (F.size(F.array_distinct(F.split(value, ""))) / length).alias("variety"),
-        (words / length).alias("word_share"),
+        (F.col("known") / length).alias("word_share"),
         F.coalesce("path", F.lit("")).alias("from"),
         _word(F.col("before"), r"(\w+)\W*$").alias("word_before"),
         _word(F.col("after"), r"^\W*(\w+)").alias("word_after"),
@@ -90,7 +113,7 @@ def assigned(found: DataFrame) -> DataFrame:
 def scan(labelled: DataFrame, found: DataFrame, train_rows: int = TRAIN_ROWS) -> DataFrame:
     """``found`` with ``score``, the share of the forest's votes for a credential.
 
-    ``labelled`` holds findings with a ``label`` of 0 or 1 (others are ignored). The
+    Both tables come from ``with_known``; ``labelled`` also has a ``label`` of 0 or 1 (others are ignored). The
     forest learns from ``train_rows`` of each label at most, chosen by hash. With only
     one label, or none, nothing is known to be a false alarm and every score is 1.
     """
@@ -111,6 +134,6 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Credentials in ``docs``: ``(id_col, start, end, value, score)`` for each finding
     that scores ``threshold`` or more. Null and empty texts have none; repeated rows
     are reported each time; a row without an id is reported with a null one."""
-    found = candidates(docs, id_col, text_col, path_col).checkpoint()
+    found = with_known(candidates(docs, id_col, text_col, path_col).checkpoint(), corpus_words(docs, text_col)).checkpoint()
     scored = scan(assigned(found), found)
     return scored.filter(F.col("score") >= threshold).select(F.col("id").alias(id_col), "start", "end", "value", "score")

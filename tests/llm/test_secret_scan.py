@@ -1,7 +1,7 @@
 import hashlib
 import random
 
-from hourloom.llm.secret_scan import candidates, find_secrets
+from hourloom.llm.secret_scan import candidates, corpus_words, features, find_secrets, with_known
 
 
 def test_finds_assigned_values_and_not_long_words(spark, docs):
@@ -43,3 +43,15 @@ def test_proposes_assigned_values_of_any_length_and_signs(spark, docs):
     assert found == sorted(expected)
     secrets = {r["value"] for r in find_secrets(frame).collect()}
     assert {"hu$nter!2", "p@ss.w0rd!", "k-1", "two words", "ab.12", "x9!"} <= secrets
+
+
+def test_tells_words_of_the_corpus_from_random_letters(spark, docs):
+    key = "qwmzkrtpvxbnhgfdsljc"  # made up for this test
+    rows = [(i, f"text {i} on internationalization, someone and module") for i in range(60)]
+    rows += [(100 + i, f"{key} internationalization_someModule") for i in range(60)]  # copies of one text
+    frame = docs([*rows, (900, None), (901, "")])
+    assert {r["word"] for r in corpus_words(frame).collect()} == {"text", "internationalization", "someone", "module"}
+    found = features(with_known(candidates(frame), corpus_words(frame)))
+    shares = {(r["value"], round(r["word_share"], 3)) for r in found.collect()}
+    assert shares == {(key, 0.0), ("internationalization", 1.0), ("internationalization_someModule", round(26 / 31, 3))}
+    assert found.count() == 180
