@@ -88,22 +88,37 @@ def vector_search(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep token totals up to date over the life of a corpus: all documents are loaded
     (twice, as after a lost answer), copies of a text are withdrawn, and what is left
-    in other languages than English is counted anew with a multilingual vocabulary."""
+    in other languages than English is counted anew with a multilingual vocabulary.
+    ``loaded_documents`` and ``loaded_tokens`` are the totals after the load, of the whole
+    table; ``documents`` and ``tokens`` those after all changes."""
     path = fresh_dir(spark, "token-totals")
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "lang", "text", F.sha2("text", 256).alias("copy_of"))
     counts = count_tokens(docs, "english").checkpoint()
     for _ in range(2):
         commit(path, "load", changes(None, counts))
-    text_and_id = ["copy_of", "doc_id"]
-    firsts = counts.groupBy("copy_of").agg(F.min("doc_id").alias("doc_id"))
-    copies = counts.filter("copy_of IS NOT NULL").join(firsts, text_and_id, "left_anti")
-    commit(path, "withdraw copies", changes(copies, None))
-    foreign = F.col("lang") != "en"
-    left = counts.filter(foreign).join(copies.select(text_and_id), text_and_id, "left_anti")
-    again = docs.filter(foreign).join(copies.select(text_and_id), text_and_id, "left_anti")
+    loaded = totals(spark, path).checkpoint()
+
+    def without_rows(rows: DataFrame, gone: DataFrame) -> DataFrame:
+        same = " AND ".join(f"rows.{c} <=> gone.{c}" for c in ("copy_of", "doc_id", "source", "lang"))
+        return rows.alias("rows").join(gone.alias("gone"), F.expr(same), "left_anti")
+
+    # One row stays of each text: that of the smallest id, or one without an id if none has any.
+    texts, foreign = counts.filter("copy_of IS NOT NULL"), F.col("lang") != "en"
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "source", "lang", "tokens", "tokenizer"))
+    firsts = texts.groupBy("copy_of").agg(first.alias("first")).select("copy_of", "first.*").drop("unnamed").checkpoint()
+    commit(path, "withdraw copies", changes(texts, firsts))
+    left = firsts.unionByName(counts.filter("copy_of IS NULL")).filter(foreign)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS)
-    commit(path, "recount", changes(left, count_tokens(again, "multilingual", ranks)))
-    return totals(spark, path)
+    again = count_tokens(without_rows(docs.filter(foreign), without_rows(texts, firsts)), "multilingual", ranks)
+    # Rows that are alike in all columns are still there; rows without a text are no copies.
+    textless = F.when(F.col("copy_of").isNull(), F.monotonically_increasing_id())
+    commit(path, "recount", changes(left, again.withColumn("textless", textless).dropDuplicates(["copy_of", "textless"])))
+
+    zero = F.lit(0).cast("long")
+    before = loaded.withColumnsRenamed({"documents": "loaded_documents", "tokens": "loaded_tokens"}).withColumns({"documents": zero, "tokens": zero})
+    after = totals(spark, path).withColumns({"loaded_documents": zero, "loaded_tokens": zero})
+    sums = [F.sum(c).alias(c) for c in ("documents", "tokens", "loaded_documents", "loaded_tokens")]
+    return before.unionByName(after).groupBy("source", "lang", "tokenizer").agg(*sums)
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
