@@ -12,12 +12,14 @@ from hourloom.llm.decontamination import benchmark_passages, contaminated, hit_w
 from hourloom.llm.line_dedup import drop_common_lines
 from hourloom.llm.packing import pack
 from hourloom.llm.personal_data import KINDS, find_personal_data
+from hourloom.llm.phrases import mine_phrases
 from hourloom.llm.quality import THRESHOLD, quality_scores
 from hourloom.llm.secret_scan import find_secrets
 from hourloom.llm.sharding import assign_shards
 from hourloom.llm.simhash import near_duplicates
 from hourloom.llm.token_counts import changes, commit, count_tokens, totals
 from hourloom.llm.topk import top_k
+from hourloom.llm.word_bpe import decode_texts, encode_texts
 from hourloom.session import fresh_dir
 from hourloom.sources.tables import read_table
 
@@ -133,3 +135,16 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     counts = [F.size(F.expr(f"filter(base, s -> s.kind = '{kind}')")).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with a vocabulary of word pieces and decode it again."""
+    encoded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    decoded = decode_texts(encoded)
+    digest = lambda column: F.sha2(F.col(column).cast("binary"), 256).alias(f"{column}_sha256")
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), digest("ids"), digest("decoded"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words are most bound to each other."""
+    return mine_phrases(read_table(spark, folder, "documents"))
