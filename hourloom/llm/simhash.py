@@ -137,7 +137,7 @@ def _near_pairs(keys: np.ndarray, marks: np.ndarray, max_bits: int) -> Iterator[
         at = at[keys[at] == keys[at + step]]
         if not len(at):
             return
-        hit = at[np.bitwise_count(marks[at] ^ marks[at + step]) <= max_bits]
+        hit = at[np.bitwise_count((marks[at] ^ marks[at + step]).view(np.uint64)) <= max_bits]
         if len(hit):
             yield marks[hit], marks[hit + step]
         step += 1

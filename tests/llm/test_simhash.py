@@ -35,7 +35,7 @@ def groups(values, near):
 
 
 def near(a, b):
-    return (a ^ b).bit_count() <= 4
+    return ((a ^ b) % 2**64).bit_count() <= 4
 
 
 def test_fingerprint_matches_definition():
@@ -63,13 +63,15 @@ def test_components_match_plain_search(spark, docs):
 
 def test_links_survive_crowded_keys(spark):
     rng = np.random.default_rng(3)
-    marks = {int(rng.integers(0, 2**63))}
+    signed = lambda value: value - (value >> 63 << 64)
+    marks = [int(rng.integers(0, 2**63))]
     for _ in range(150):
-        value = rng.choice(sorted(marks))
-        for bit in rng.choice(63, rng.integers(1, 7), replace=False):
-            value = int(value) ^ (1 << int(bit))
-        marks.add(int(value))
-    marks = sorted(marks)
+        value = marks[rng.integers(len(marks))] % 2**64
+        # Every second one also differs in the highest bit, which makes numbers negative.
+        for bit in {*rng.choice(63, rng.integers(1, 6), replace=False).tolist(), *([63] if rng.random() < 0.5 else [])}:
+            value ^= 1 << bit
+        marks.append(signed(value))
+    marks = sorted(set(marks))
     frame = spark.createDataFrame([(m,) for m in marks], "fingerprint long")
     expected = {marks[i]: marks[c] for i, c in enumerate(groups(marks, near)) if c != i}
     for crowd in (2, 4096):
