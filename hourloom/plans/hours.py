@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.functions import hours as H
-from hourloom.operators import landing, reconcile, schedule
+from hourloom.operators import landing, loads, reconcile, schedule
 from hourloom.plans import sql_text as S
 from hourloom.sources.tables import (
     APPLICANT_ROWS,
@@ -311,6 +311,22 @@ WHERE d.landed_at > l.loaded_at
 """
 
 
+def loads_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The first load that picked up each landed data file, and how many did."""
+    return loads.loads_by_file(_t(spark, folder, LANDING_FILES), _t(spark, folder, INGEST_RUNS), LANDING_ROOT)
+
+
+LOADS_BY_FILE_SQL = f"""
+WITH d AS ({S.data_files()}),
+p AS (SELECT d.path, r.run_id, r.started_at,
+  row_number() OVER (PARTITION BY d.path ORDER BY r.started_at, r.run_id) AS place, count(*) OVER (PARTITION BY d.path) AS loads
+  FROM d JOIN ingest_runs r ON r.hour_key = d.hour_key AND r.status = 'SUCCEEDED' AND d.landed_at < r.started_at)
+SELECT d.path, d.hour_key, d.landed_at, coalesce(p.loads, 0)::BIGINT AS loads, p.run_id AS first_run_id,
+  p.started_at AS first_started_at, (epoch_us(p.started_at) - epoch_us(d.landed_at)) / 1e6 AS wait_seconds
+FROM d LEFT JOIN p ON p.path = d.path AND p.place = 1
+"""
+
+
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Total landed rows against total rows in the typed target table."""
     return reconcile.reconcile_counts(
