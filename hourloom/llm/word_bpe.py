@@ -15,7 +15,7 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ from hourloom.llm.frames import small_batches, without
 VOCABULARY_FILE = "word_bpe_49k.json"
 LEAF_CHARS = 1 << 15
 KNOWN_CHARS = 2_000_000
+#: Whether the tokenizer library spreads a batch over threads: worth it for leaves, not for short words.
+THREADS = "TOKENIZERS_PARALLELISM"
 #: Three letters before a cut and one behind it: letters that no neighbour changes, far
 #: enough from an apostrophe to be inside one word.
 INSIDE_WORD = re.compile("[A-Za-z一-鿿]{3}(?=[A-Za-z一-鿿])")
@@ -39,20 +41,50 @@ class WordTokenizer:
     padding and special tokens around a text. Special tokens inside a text count."""
 
     def __init__(self, vocabulary: bytes, leaf_chars: int = LEAF_CHARS) -> None:
-        settings = json.loads(vocabulary) | {"truncation": None, "padding": None}
-        self._whole = Tokenizer.from_str(json.dumps(settings))
-        self._specials = {t["content"]: t["id"] for t in settings["added_tokens"]}
-        bare = settings | {"added_tokens": [], "normalizer": None, "pre_tokenizer": None, "post_processor": None}
-        self._ends = Tokenizer.from_str(json.dumps(bare))
-        self._inner = Tokenizer.from_str(json.dumps(bare | {"model": bare["model"] | {"end_of_word_suffix": None}}))
-        size = max([*settings["model"]["vocab"].values(), *self._specials.values()]) + 1
-        self._names = [(self._whole.id_to_token(i) or "").encode() for i in range(size)]
-        suffix = settings["model"]["end_of_word_suffix"] or ""
-        self._pieces = [name.decode().removesuffix(suffix) for name in self._names]
+        self._vocabulary = vocabulary
         self._leaf = leaf_chars
         self._known: dict[str, bytes] = {}
         self._chars = 0
 
+    # What only encoding, decoding or long runs need is made when it is first used.
+
+    def _settings(self) -> dict:
+        return json.loads(self._vocabulary) | {"truncation": None, "padding": None}
+
+    @cached_property
+    def _specials(self) -> dict[str, int]:
+        return {t["content"]: t["id"] for t in self._settings()["added_tokens"]}
+
+    @cached_property
+    def _names(self) -> list[bytes]:
+        """The tokens' names by id."""
+        names = {i: name for name, i in (self._settings()["model"]["vocab"] | self._specials).items()}
+        return [names.get(i, "").encode() for i in range(max(names) + 1)]
+
+    @cached_property
+    def _pieces(self) -> list[str]:
+        suffix = self._settings()["model"]["end_of_word_suffix"] or ""
+        return [name.decode().removesuffix(suffix) for name in self._names]
+
+    @cached_property
+    def _whole(self) -> Tokenizer:
+        return Tokenizer.from_str(json.dumps(self._settings()))
+
+    def _merges_only(self, **model) -> Tokenizer:
+        settings = self._settings()
+        bare = {"added_tokens": [], "normalizer": None, "pre_tokenizer": None, "post_processor": None}
+        return Tokenizer.from_str(json.dumps(settings | bare | {"model": settings["model"] | model}))
+
+    @cached_property
+    def _ends(self) -> Tokenizer:
+        """For the last part of a word."""
+        return self._merges_only()
+
+    @cached_property
+    def _inner(self) -> Tokenizer:
+        """For all other parts of a word."""
+        return self._merges_only(end_of_word_suffix=None)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
@@ -62,6 +94,7 @@ class WordTokenizer:
         new = list({word for words in split for word in words if word not in known})
         self._chars += sum(map(len, new))
         short = [word for word in new if len(word) <= self._leaf]
+        os.environ[THREADS] = "false"
         for word, found in zip(short, self._whole.encode_batch_fast(short, add_special_tokens=False), strict=True):
             known[word] = np.array(found.ids, "<u4").tobytes()
         for word in new:
@@ -103,6 +136,7 @@ class WordTokenizer:
     def _encode_word(self, word: str) -> list[int]:
         if len(word) <= self._leaf:
             return self._ends.encode(word).ids
+        os.environ[THREADS] = "true"
         leaves = [word[i : i + self._leaf] for i in range(0, len(word), self._leaf)]
         parts = [x.ids for x in self._inner.encode_batch_fast(leaves[:-1])] + [self._ends.encode(leaves[-1]).ids]
         while len(parts) > 1:
@@ -145,7 +179,7 @@ def _with_column(df: DataFrame, source: str, field: StructField, vocabulary: byt
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, kind = word_tokenizer(shared.value), to_arrow_schema(schema)
-        for batch in small_batches(batches, source):
+        for batch in small_batches(batches, source, 2 << 20):
             made = pa.array(convert(tokenizer, batch.column(source).to_pylist()), kind.field(len(kind) - 1).type)
             yield pa.RecordBatch.from_arrays([*(c.cast(f.type) for c, f in zip(batch.columns, kind, strict=False)), made], schema=kind)
 
