@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.hours import key_of_parts
 from hourloom.functions.values import to_target
-from hourloom.operators import clean, delivery, impute, profile, quality
+from hourloom.operators import clean, delivery, drift, impute, profile, quality
 from hourloom.plans import sql_text as S
 from hourloom.schema import (
     ATTRIBUTES,
@@ -229,6 +229,27 @@ SELECT source_file, row_no, {S.typed_select()} FROM l WHERE NOT ({' OR '.join(S.
 """
 
 
+def vendor_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each vendor's values moved from the week before, by attribute."""
+    return drift.vendor_drift(_rows(spark, folder), read_table(spark, folder, FILE_VENDORS))
+
+
+_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT source_file, yyyy||'-'||mm||'-'||dd AS day, '{c}' AS column_name, try_cast({S.numeric_text(c)} AS DOUBLE) AS v FROM applicant_rows"
+    for c in ATTRIBUTES
+)
+VENDOR_DRIFT_SQL = f"""
+WITH x AS (SELECT f.vendor, date_trunc('week', try_cast(day AS DATE))::DATE AS week, column_name, v
+  FROM ({_VALUES_SQL}) a LEFT JOIN file_vendors f ON f.path = a.source_file WHERE isfinite(v) AND try_cast(day AS DATE) IS NOT NULL),
+e AS (SELECT *, 1 AS now, 0 AS before FROM x UNION ALL SELECT vendor, week + 7, column_name, v, 0, 1 FROM x),
+g AS (SELECT vendor, week, column_name, v, sum(now) AS now, sum(before) AS before FROM e GROUP BY ALL),
+s AS (SELECT *, sum(now) OVER w AS n, sum(before) OVER w AS b, sum(now) OVER t AS nt, sum(before) OVER t AS bt FROM g
+  WINDOW t AS (PARTITION BY vendor, week, column_name), w AS (PARTITION BY vendor, week, column_name ORDER BY v))
+SELECT vendor, week, column_name, nt::BIGINT AS value_count, bt::BIGINT AS previous_count, max(abs(n / nt - b / bt)) AS distance
+FROM s WHERE nt > 0 AND bt > 0 GROUP BY ALL
+"""
+
+
 def vendor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery volume and faults per vendor and day, to take up with the vendor."""
     listing, vendors = (read_table(spark, folder, t) for t in (LANDING_FILES, FILE_VENDORS))
