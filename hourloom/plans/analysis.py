@@ -12,7 +12,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourloom.operators import clean, correlation, impute, profile, quality, risk
+from hourloom.operators import bands, clean, correlation, impute, profile, quality, risk
 from hourloom.plans.sql_text import q
 from hourloom.schema import (
     AGE,
@@ -428,6 +428,11 @@ ATTRIBUTE_CORRELATIONS_SQL = " UNION ALL ".join(
 )
 
 
+def risk_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Bands of each attribute whose default rates steadily rise or fall."""
+    return bands.risk_bands(read_table(spark, folder, LOAN_APPLICANTS), LABEL, [c for c in ATTRIBUTES if c != LABEL])
+
+
 def default_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every applicant with a probability of serious delinquency. How well the model
     ranks the applicants held out goes to the log."""
