@@ -12,7 +12,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourloom.operators import bands, clean, correlation, impute, profile, quality, risk
+from hourloom.operators import bands, clean, correlation, identifiers, impute, profile, quality, risk
 from hourloom.plans.sql_text import q
 from hourloom.schema import (
     AGE,
@@ -433,6 +433,11 @@ def risk_bands(spark: SparkSession, folder: str) -> DataFrame:
     return bands.risk_bands(read_table(spark, folder, LOAN_APPLICANTS), LABEL, [c for c in ATTRIBUTES if c != LABEL])
 
 
+def row_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates for a key of the keyless target table, which would make retried loads harmless."""
+    return identifiers.row_identifiers(_loans(spark, folder), ATTRIBUTES)
+
+
 def default_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every applicant with a probability of serious delinquency. How well the model
     ranks the applicants held out goes to the log."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.hours import key_of_parts
 from hourloom.functions.values import to_target
-from hourloom.operators import clean, delivery, drift, impute, profile, quality
+from hourloom.operators import clean, delivery, drift, impute, overlap, profile, quality
 from hourloom.plans import sql_text as S
 from hourloom.schema import (
     ATTRIBUTES,
@@ -269,3 +269,17 @@ SELECT v.vendor, strptime(left(f.hour_key, 8), '%Y%m%d')::DATE AS day, count(*)
   coalesce(sum(r.n), 0)::BIGINT AS rows, coalesce(sum(r.missing), 0)::BIGINT AS missing, coalesce(sum(r.failures), 0)::BIGINT AS failures
 FROM f LEFT JOIN v USING (path) LEFT JOIN r ON r.source_file = f.path GROUP BY ALL
 """
+
+
+def overlapping_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files that share at least half of their lines, whose rows would load twice."""
+    return overlap.overlapping_files(_rows(spark, folder))
+
+
+OVERLAPPING_FILES_SQL = f"""
+WITH l AS (SELECT DISTINCT source_file AS f, to_json([{', '.join(ATTRIBUTES)}]) AS line FROM applicant_rows),
+n AS (SELECT f, count(*) AS n FROM l GROUP BY 1),
+p AS (SELECT a.f AS path_a, b.f AS path_b, count(*) AS shared FROM l a JOIN l b ON a.line = b.line AND a.f < b.f GROUP BY 1, 2)
+SELECT path_a, path_b, a.n AS lines_a, b.n AS lines_b, shared AS shared_lines, shared / (a.n + b.n - shared) AS similarity
+FROM p JOIN n a ON a.f = path_a JOIN n b ON b.f = path_b WHERE 2 * shared >= a.n + b.n - shared
+"""
