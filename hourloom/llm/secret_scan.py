@@ -2,9 +2,10 @@
 
 Any long run of key-like characters is a candidate, and so is whatever is assigned to
 a name that stands for a credential, however short and with any signs. What tells a credential from a
-long word or a file name is learnt from labelled findings: its length, how often it
+long word, a file name or a count is learnt from labelled findings: its length, how often it
 changes between letters and digits, how much of it are words of the corpus, where the
-document comes from, and the words beside it. All of it are DataFrame operations.
+document comes from, and the words beside it, but not the name that it is assigned to.
+All of it are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -23,14 +24,16 @@ ASSIGNED = _NAMED + "$"
 # Up to the closing quote of the line.
 _QUOTED = r"""(?<=")(?:[^"\\\r\n]|\\.)++(?=")|(?<=')(?:[^'\\\r\n]|\\.)++(?=')"""
 # Up to white space, without closing signs, or to the next assignment of a list such as a=1&b=2.
-_CLOSING = r"""(?![.,;&)\]}>"']*+(?:\s|\z))"""
-_PLAIN = rf"""(?:[^\s.,;&)\]}}>"']|[.)\]}}>"']{_CLOSING}|[,;&]{_CLOSING}(?![\w.-]++=))++"""
+# A row of signs is read once, however long it is.
+_PLAIN = r"""(?:[^\s.,;&)\]}>"']|(?:[.)\]}>"']|[,;&](?![\w.-]++=))++(?=\S))++"""
 # A long run ends where an assignment begins, so that it cannot swallow one.
 _RUN = rf"(?=[A-Za-z0-9+/_=-]{{20}})(?:(?!{ASSIGNMENT})[A-Za-z0-9+/_=-]){{20,}}+"
 CANDIDATE = f"{ASSIGNMENT}(?:{_QUOTED}|{_PLAIN})|{_RUN}"
 CONTEXT = 60
 TRAIN_ROWS = 10_000
 WORD_TEXTS = 5
+# What stands in many harmless lines, such as "tokens: 4,096".
+PLAIN_NUMBER = r"^[+-]?[0-9][0-9.,]*%?$"
 NUMBERS = ["length", "transitions", "digits", "variety", "word_share"]
 
 
@@ -89,6 +92,7 @@ def features(found: DataFrame) -> DataFrame:
     """``found``, with its ``known`` characters, and the numbers and words that the forest looks at."""
     value = F.col("value")
     length = F.length(value)
+    before = F.regexp_replace("before", ASSIGNED, "")
     changes = F.length(F.regexp_replace(value, "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])", " ")) - length
     return found.select(
         "*",
@@ -98,16 +102,17 @@ def features(found: DataFrame) -> DataFrame:
         (F.size(F.array_distinct(F.split(value, ""))) / length).alias("variety"),
         (F.col("known") / length).alias("word_share"),
         F.coalesce("path", F.lit("")).alias("from"),
-        _word(F.col("before"), r"(\w+)\W*$").alias("word_before"),
+        _word(before, r"(\w+)\W*$").alias("word_before"),
         _word(F.col("after"), r"^\W*(\w+)").alias("word_after"),
-        F.regexp_extract("before", r"([^\w\s]?)\s*$", 1).alias("sign_before"),
     )
 
 
 def assigned(found: DataFrame) -> DataFrame:
     """Findings labelled by how they are written: 1 where a value is assigned to a name
-    that stands for a credential, else 0."""
-    return found.withColumn("label", F.col("before").rlike(ASSIGNED).cast("double"))
+    that stands for a credential, unless it is a plain number or at least half of it are
+    words of the corpus, else 0. The forest sees neither the name nor the sign behind it."""
+    harmless = F.col("value").rlike(PLAIN_NUMBER) | (2 * F.col("known") >= F.length("value"))
+    return found.withColumn("label", (F.col("before").rlike(ASSIGNED) & ~harmless).cast("double"))
 
 
 def scan(labelled: DataFrame, found: DataFrame, train_rows: int = TRAIN_ROWS) -> DataFrame:
@@ -123,17 +128,29 @@ def scan(labelled: DataFrame, found: DataFrame, train_rows: int = TRAIN_ROWS) ->
     sample = features(some[0].union(some[1])).checkpoint()
     if sample.select("label").distinct().count() < 2:
         return found.withColumn("score", F.lit(1.0))
-    hasher = FeatureHasher(inputCols=["from", "word_before", "word_after", "sign_before"], outputCol="words", numFeatures=64)
+    hasher = FeatureHasher(inputCols=["from", "word_before", "word_after"], outputCol="words", numFeatures=64)
     every = VectorAssembler(inputCols=[*NUMBERS, "words"], outputCol="features")
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=11, probabilityCol="votes")
     model = Pipeline(stages=[hasher, every, forest]).fit(sample)
     return model.transform(features(found)).select(*found.columns, vector_to_array("votes")[1].alias("score"))
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source", threshold: float = 0.5) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source", threshold: float = 0.5, labels: DataFrame | None = None
+) -> DataFrame:
     """Credentials in ``docs``: ``(id_col, start, end, value, score)`` for each finding
     that scores ``threshold`` or more. Null and empty texts have none; repeated rows
-    are reported each time; a row without an id is reported with a null one."""
+    are reported each time; a row without an id is reported with a null one.
+
+    ``labels`` are findings that somebody has judged: ``(id_col, start, end, label)``, 1 for a
+    credential and 0 for a false alarm. Those at no candidate's place are ignored. Without
+    any, the forest learns from how values are written (see ``assigned``).
+    """
     found = with_known(candidates(docs, id_col, text_col, path_col).checkpoint(), corpus_words(docs, text_col)).checkpoint()
-    scored = scan(assigned(found), found)
+    if labels is None:
+        labelled = assigned(found)
+    else:
+        judged = labels.select(F.col(id_col).alias("id"), F.col("start").cast("long"), F.col("end").cast("long"), F.col("label").cast("double"))
+        labelled = found.join(judged, ["id", "start", "end"]).select(*found.columns, "label")
+    scored = scan(labelled, found)
     return scored.filter(F.col("score") >= threshold).select(F.col("id").alias(id_col), "start", "end", "value", "score")

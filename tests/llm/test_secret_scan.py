@@ -1,5 +1,6 @@
 import hashlib
 import random
+import time
 
 from hourloom.llm.secret_scan import candidates, corpus_words, features, find_secrets, with_known
 
@@ -55,3 +56,41 @@ def test_tells_words_of_the_corpus_from_random_letters(spark, docs):
     shares = {(r["value"], round(r["word_share"], 3)) for r in found.collect()}
     assert shares == {(key, 0.0), ("internationalization", 1.0), ("internationalization_someModule", round(26 / 31, 3))}
     assert found.count() == 180
+
+
+def test_rejects_harmless_values_of_credential_names(spark, docs):
+    # All keys and lines here are made up for this test.
+    rng = random.Random(3)
+    key = lambda: "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGH23456789", k=rng.randrange(16, 40)))
+    harmless = ["tokens: {n}", "max_tokens = {n}", "password: required", "secret: nothing"]
+    rows, keys = [], set()
+    for i in range(600):
+        if i % 3:
+            rows.append((i, f"line {i} has " + harmless[i % 4].format(n=rng.randrange(100_000)) + " and goes on"))
+        else:
+            keys.add(k := key())
+            rows.append((i, f"line {i} has " + rng.choice(["token = ", "password: ", "api_key="]) + k + " and goes on"))
+    found = {r["value"] for r in find_secrets(docs(rows)).collect()}
+    assert found <= keys and len(found) >= 0.98 * len(keys)
+
+
+def test_learns_from_judged_findings(spark, docs):
+    # Keys are made up for this test. Here checksums are harmless, though they look like keys.
+    rows, judged = [], []
+    for i in range(400):
+        value, name = hashlib.sha1(str(i).encode()).hexdigest(), ("checksum", "login")[i % 2]
+        text = f"é {name} {value} end"
+        rows.append((i, text))
+        if i < 200:
+            judged.append((i, text.index(value), text.index(value) + 40, i % 2))
+    labels = spark.createDataFrame([*judged, (5, 0, 1, 0), (None, 0, 1, 1)], "doc_id long, start int, end int, label int")
+    found = {r["doc_id"] for r in find_secrets(docs(rows), labels=labels).collect()}
+    assert found == set(range(1, 400, 2))
+
+
+def test_long_rows_of_signs_are_read_once(spark, docs):
+    texts = ["password: " + "." * 200_000, "password: " + ".,;" * 70_000 + "x", "token=" + "a,b=" * 50_000]
+    started = time.monotonic()
+    lengths = {(r["id"], r["end"] - r["start"]) for r in candidates(docs(list(enumerate(texts)))).collect()}
+    assert time.monotonic() - started < 20
+    assert lengths == {(1, 210_001), (2, 1)}
