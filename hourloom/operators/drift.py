@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from hourloom.functions.values import to_target
+from hourloom.functions.values import numeric_text
 from hourloom.operators.stats import monotone_bucket
 from hourloom.schema import ATTRIBUTES, SOURCE_FILE
 
@@ -70,8 +69,12 @@ def vendor_drift(rows: DataFrame, vendors: DataFrame, columns: Sequence[str] = A
     named = vendors.select(F.col("path").alias(SOURCE_FILE), "vendor")
     day = F.expr("try_cast(concat_ws('-', yyyy, mm, dd) AS DATE)")
     week = F.date_trunc("week", day).cast("date")
-    numbers = F.array(*[F.struct(F.lit(c).alias("column_name"), to_target(c, T.DoubleType()).alias("value")) for c in columns])
-    values = rows.join(named, SOURCE_FILE, "left").select("vendor", week.alias("week"), F.explode(numbers).alias("x")).select("vendor", "week", "x.*")
+    # The texts of all columns pass through one conversion: eleven together are too large to compile.
+    # It stands in an array of one, so that the filter behind it uses its result and does not repeat it.
+    texts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")) for c in columns])
+    cells = rows.join(named, SOURCE_FILE, "left").select("vendor", week.alias("week"), F.explode(texts).alias("x"))
+    number = numeric_text("x.text").try_cast("double")
+    values = cells.select("vendor", "week", "x.column_name", F.explode(F.array(number)).alias("value")).where(F.abs("value") < float("inf"))
     return weekly_drift(values.where("week IS NOT NULL"), ["vendor", "column_name"]).select(
         "vendor", "week", "column_name", "value_count", "previous_count", "distance"
     )
