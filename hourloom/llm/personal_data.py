@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 import struct
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from hourloom.llm.boosting import BoostedTrees
+from hourloom.llm.boosting import LEVELS, BoostedTrees, Tree, quantile_cuts
 from hourloom.llm.frames import small_batches
 
 KINDS = ("email", "ip", "card", "phone")
-TRAIN_ROWS = 20_000
 # An addition must look about as personal as what the strict rules find, and be more likely confirmed than not.
 ALIKE, LIKELY, HELD_BACK = 0.8, 0.5, 10
+# Different candidates to a task while the trees learn; each tree takes three short jobs.
+TASK_ROWS = 20_000
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 # A match that begins inside a run of digits would have begun at its first digit.
@@ -146,22 +147,62 @@ def _table(described: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return rows[:, :-1], rows[:, -1]
 
 
-def learn(described: list[bytes]) -> tuple[BoostedTrees, np.ndarray]:
-    """Trees, and for each kind the score that an addition needs.
+def _added(candidates: DataFrame, work: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | int:
+    """The sum of ``work(features, confirmed, times)`` over all ``candidates``; one small array for each task."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (work(*_table(b.column("one").to_pylist()), b.column("times").to_numpy()) for b in batches if b.num_rows)
+        total = sum(parts)
+        if not isinstance(total, int):
+            yield pa.RecordBatch.from_pydict({"total": pa.array([total.tobytes()], pa.binary())})
+
+    return sum(np.frombuffer(r["total"]) for r in candidates.select("one", "times").mapInArrow(run, "total binary").collect())
+
+
+def _value_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each feature has each value; the last one is whether a candidate is confirmed."""
+    for batch in batches:
+        x, y = _table(batch.column("one").to_pylist())
+        for i, column in enumerate([*x.T, y]):
+            values, at = np.unique(column, return_inverse=True)
+            times = np.bincount(at, batch.column("times").to_numpy(), len(values)).astype(int)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), i)), pa.array(values), pa.array(times)], ["feature", "value", "times"])
+
+
+def learn(candidates: DataFrame) -> tuple[BoostedTrees, np.ndarray]:
+    """Trees, and for each kind the score that an addition needs, from all ``candidates``:
+    their description ``one``, how many ``times`` it occurs, and whether it is ``held`` back.
 
     The strict rules confirm only some of what is personal, so a score says how likely a
     candidate is confirmed. Divided by the mean score of confirmed candidates held back, it
     says how likely it is personal. A kind with fewer than ``HELD_BACK`` of them gets no
     additions (infinity).
+
+    The candidates stay in their tasks. Only sums reach the driver, and the counts of each
+    feature's values, which are few: lengths and shares within spans of limited length.
     """
-    x, y = _table(described)
-    held = np.arange(len(y)) % 4 == 0
-    model = BoostedTrees().fit(x[~held], y[~held])
-    scores, bars = model.probabilities(x[held]), np.full(len(KINDS), np.inf)
-    for kind in range(len(KINDS)):
-        confirmed = scores[(x[held][:, 0] == kind) & (y[held] == 1)]
-        if len(confirmed) >= HELD_BACK:
-            bars[kind] = max(LIKELY, ALIKE * confirmed.mean())
+    training, held = candidates.filter("NOT held"), candidates.filter("held")
+    model, bars = BoostedTrees(), np.full(len(KINDS), np.inf)
+    valued = training.select("one", "times").mapInArrow(_value_counts, "feature long, value double, times long")
+    counts = valued.groupBy("feature", "value").agg(F.sum("times")).collect()
+    if not counts:
+        return model.fit(np.zeros((0, _FEATURES)), np.zeros(0)), bars
+    feature, value, times = np.array(counts, float).T
+    cuts = np.array([quantile_cuts(value[feature == i], times[feature == i]) for i in range(_FEATURES)])
+    share = np.average(value[feature == _FEATURES], weights=times[feature == _FEATURES])
+
+    def sums(tree: Tree, level: int) -> np.ndarray:
+        return _added(training, lambda x, y, n: model.sums(x, y, n, cuts, tree, level).ravel()).reshape(2, 2**level, _FEATURES, LEVELS + 1)
+
+    model.fit_sums(share, cuts, sums)
+
+    def confirmed(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> np.ndarray:
+        scores = np.rint(model.probabilities(x) * 2**20)
+        return np.concatenate([np.bincount(x[:, 0].astype(int), v * n * y, len(KINDS)) for v in (scores, np.ones(len(y)))])
+
+    scores, n = (np.zeros(2 * len(KINDS)) + _added(held, confirmed)).reshape(2, -1)
+    enough = n >= HELD_BACK
+    bars[enough] = np.maximum(LIKELY, ALIKE * scores[enough] / 2**20 / n[enough])
     return model, bars
 
 
@@ -200,14 +241,13 @@ def _select(model: BoostedTrees, bars: np.ndarray):
     return select
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", train_rows: int = TRAIN_ROWS) -> DataFrame:
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, base, spans)`` for every row of ``docs``: what the strict rules find,
     and that with the additions of the trees. Spans have a kind, a start and an end,
     counted in characters and the end exclusive, and are sorted by kind and start. An
     addition never overlaps another span.
 
-    The trees learn from ``train_rows`` candidates at most, chosen by hash from those of all
-    documents. A null text counts as empty and has no spans; repeated rows
+    The trees learn from the candidates of all documents. A null text counts as empty and has no spans; repeated rows
     stay repeated.
     """
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
@@ -217,6 +257,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     proposed = rows.mapInArrow(_propose(to_arrow_type(id_type)), f"{kind}, loose {spans}, described binary").checkpoint()
     places = F.sequence(F.lit(0), F.octet_length("described") - 1, F.lit(_ROW_BYTES))
     each = proposed.filter("octet_length(described) > 0").select("id", "described", F.explode(places).alias("place"))
-    each = each.select(F.xxhash64("id", "place").alias("mark"), F.substring("described", F.col("place") + 1, F.lit(_ROW_BYTES)).alias("one"))
-    model, bars = learn([r["one"] for r in each.orderBy("mark", "one").limit(train_rows).collect()])
+    held = F.pmod(F.xxhash64("id", "place"), F.lit(4)) == 0
+    each = each.select(held.alias("held"), F.substring("described", F.col("place") + 1, F.lit(_ROW_BYTES)).alias("one"))
+    candidates = each.groupBy("held", "one").agg(F.count("*").alias("times")).checkpoint()
+    model, bars = learn(candidates.coalesce(1 + candidates.count() // TASK_ROWS))
     return proposed.mapInArrow(_select(model, bars), f"{kind}, spans {spans}").withColumnRenamed("id", id_col)

@@ -1,9 +1,11 @@
 import random
 import re
+import struct
 import time
 
 import numpy as np
 
+from hourloom.llm import personal_data
 from hourloom.llm.boosting import BoostedTrees
 from hourloom.llm.personal_data import find_personal_data, luhn, strict_spans
 
@@ -96,3 +98,15 @@ def test_many_candidates_in_one_text(spark, docs):
     row = find_personal_data(docs([(1, text)])).first()
     assert time.monotonic() - started < 60
     assert len(row["base"]) == len(row["spans"]) == 100_000
+
+
+def test_every_candidate_is_learnt_from(spark, monkeypatch):
+    # Made-up descriptions of 24,000 candidates; the last one's label must count, too.
+    one = lambda kind, confirmed: struct.pack(personal_data._ROW, kind, *[0.0] * (personal_data._FEATURES - 1), confirmed)
+    seen = []
+    monkeypatch.setattr(BoostedTrees, "fit_sums", lambda self, share, cuts, sums: seen.append((share, sums((np.zeros(7, int), np.full(7, np.inf), np.zeros(8)), 0))))
+    rows = [(False, one(1, 0), 23_999), (False, one(2, 1), 1), (True, one(1, 1), 30)]
+    _, bars = personal_data.learn(spark.createDataFrame(rows, "held boolean, one binary, times long"))
+    share, sums = seen[0]
+    assert share == 1 / 24_000 and sums[1, 0, 0].sum() == 24_000 * 2**18
+    assert list(np.isfinite(bars)) == [False, True, False, False]
