@@ -19,6 +19,7 @@ from hourloom.schema import AGE, ATTRIBUTES, DEPENDENTS, INCOME, LABEL
 
 INPUTS = tuple(c for c in ATTRIBUTES if c != LABEL)
 _PREFIX = "_input_"
+TASK_ROWS = 500_000
 
 
 def _with_inputs(df: DataFrame) -> DataFrame:
@@ -39,7 +40,10 @@ def default_risk(df: DataFrame, trees: int = 40, depth: int = 8, seed: int = 17)
     have one label only, that label is the probability, and 0 if there are none.
     """
     held_out = F.pmod(F.xxhash64(*INPUTS), F.lit(5)) == 0
-    filled = _with_inputs(df.withColumn("held_out", held_out))
+    # The forest keeps the rows of a task together in memory, so more rows need more tasks.
+    tasks = 1 + df.count() // TASK_ROWS
+    spread = df.repartition(tasks) if tasks > 1 else df
+    filled = _with_inputs(spread.withColumn("held_out", held_out))
     inputs = VectorAssembler(inputCols=[_PREFIX + c for c in INPUTS], outputCol="_features").transform(filled)
     # Stored once: the forest reads its rows several times.
     ready = inputs.select(*df.columns, "held_out", "_features").checkpoint()

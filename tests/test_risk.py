@@ -2,6 +2,7 @@
 
 import random
 
+from hourloom.operators import risk
 from hourloom.operators.risk import area_under_roc, default_risk
 from hourloom.schema import ATTRIBUTES, TYPED_SCHEMA
 
@@ -35,3 +36,10 @@ def test_one_label_or_no_rows(spark):
     alone = default_risk(df.where("serious_dlqin2yrs = 0"))
     assert {r["default_probability"] for r in alone.collect()} == {0.0} and area_under_roc(alone) is None
     assert default_risk(df.limit(0)).count() == 0
+
+
+def test_more_rows_give_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(risk, "TASK_ROWS", 50)
+    _, df = applicants(spark, 400)
+    scored = default_risk(df.coalesce(1), trees=2, depth=2)
+    assert scored.rdd.getNumPartitions() == 9 and scored.count() == 400
