@@ -3,6 +3,9 @@
 A pair's ranks count only the rows where both columns have a value. They differ from
 the ranks over all rows only where the other column has gaps, so each distinct value
 gets one rank for all rows and one for each column with gaps.
+
+Rows stay whole while they meet the ranks of their values: those of a column with few
+values are sent to every task, so that rows are shuffled only for a column with many.
 """
 
 from __future__ import annotations
@@ -10,21 +13,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourloom.operators.stats import monotone_bucket
 
-# The most frequent values meet their ranks without a shuffle: no other value can fill a task.
+# The ranks of a column with no more values than this are sent to every task.
+FEW_VALUES = 100_000
+# In any other column, the most frequent values meet their ranks without a shuffle: no other value can fill a task.
 HOT_VALUES = 1000
 
+# Sums over a part of the rows, for two columns x and y: means, and products of the distances from them.
+SUMS = ("x", "y", "xx", "yy", "xy")
+PARTS = ["n", "low_x", "high_x", "low_y", "high_y", *[f"value_{s}" for s in SUMS], *[f"rank_{s}" for s in SUMS]]
+
 
 def _ranks(cells: DataFrame, slots: int) -> DataFrame:
     """``(column, value, n, ranks)``: the mean rank of each distinct value in each slot.
     Running sums pass over monotone buckets of values first, whose number follows from
-    the number format, and then over the values of one bucket."""
+    the number format, and then over the values of one bucket. As the bucket is never null,
+    both uses of the counts share one shuffle."""
     sums = [F.sum(F.col("present")[s]).alias(f"n{s}") for s in range(slots)]
-    counts = cells.groupBy("column", "value").agg(*sums).withColumn("bucket", monotone_bucket("value"))
+    counts = cells.groupBy("column", "value").agg(*sums).withColumn("bucket", F.coalesce(monotone_bucket("value"), F.lit(0)))
 
     def before(name: str, keys: list[str], order: str) -> Column:
         window = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -36,10 +47,61 @@ def _ranks(cells: DataFrame, slots: int) -> DataFrame:
     return counts.join(bases, ["column", "bucket"]).select("column", "value", F.col("n0").alias("n"), F.array(*mean).alias("ranks"))
 
 
-def _correlation(x: str, y: str) -> Column:
-    """Linear correlation, null where a side is constant."""
-    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+def _with_ranks(rows: DataFrame, ranks: DataFrame, many: Sequence[int], few: Sequence[int]) -> DataFrame:
+    """``rows`` with ``r0``, ``r1`` and so on: the ranks of the values ``v0``, ``v1`` and so on."""
+    for i in many:
+        own = ranks.where(F.col("column") == i).select(F.col("value").alias(f"v{i}"), "n", "ranks")
+        hot = own.orderBy(F.desc("n"), f"v{i}").limit(HOT_VALUES).select(f"v{i}", F.col("ranks").alias("hot"))
+        # Rows that need no rank from the shuffled side are dealt out at random, apart from the others.
+        apart = F.when(F.col("hot").isNull() & F.col(f"v{i}").isNotNull(), 0).otherwise(1 + F.floor(F.rand() * 1_000_000))
+        rest = own.select(f"v{i}", F.least("n", F.lit(0)).cast("long").alias("apart"), "ranks")
+        rows = rows.join(F.broadcast(hot), f"v{i}", "left").withColumn("apart", apart.cast("long")).join(rest, [f"v{i}", "apart"], "left")
+        rows = rows.withColumn(f"r{i}", F.coalesce("hot", "ranks")).drop("hot", "apart", "ranks")
+    for i in few:
+        own = ranks.where(F.col("column") == i).select(F.col("value").alias(f"v{i}"), F.col("ranks").alias(f"r{i}"))
+        rows = rows.join(F.broadcast(own), f"v{i}", "left")
+    return rows
+
+
+def _sums(x: np.ndarray, y: np.ndarray, middle_x: float, middle_y: float) -> tuple[float, ...]:
+    """``SUMS``, the means as distances from given middles, which keeps later sums exact."""
+    x, y = x - middle_x, y - middle_y
+    mean_x, mean_y = x.mean(), y.mean()
+    x, y = x - mean_x, y - mean_y
+    return mean_x, mean_y, x @ x, y @ y, x @ y
+
+
+def _pair_sums(width: int, slot: Sequence[int], middles: Sequence[float], middle_rank: float):
+    """Turns batches of rows (values, then the ranks of each slot) into ``PARTS`` for each pair of columns."""
+
+    def sums(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            cells = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            values, ranks, found = cells[:width], cells[width:], []
+            known = [~np.isnan(v) for v in values]
+            for a, b in combinations(range(width), 2):
+                both = known[a] & known[b]
+                if not both.any():
+                    continue
+                x, y = values[a][both], values[b][both]
+                rank_x, rank_y = ranks[slot[b] * width + a][both], ranks[slot[a] * width + b][both]
+                with np.errstate(all="ignore"):
+                    by_value = _sums(x, y, middles[a], middles[b])
+                found.append((a, b, len(x), x.min(), x.max(), y.min(), y.max(), *by_value, *_sums(rank_x, rank_y, middle_rank, middle_rank)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(c, "float64")) for c in zip(*found, strict=True)], ["a", "b", *PARTS])
+
+    return sums
+
+
+def _correlation(kind: str) -> Column:
+    """Linear correlation from the sums of all parts, null where a side is constant."""
+    mean = lambda s: F.col(f"{kind}_{s}")
+    about = lambda s, t: F.sum(f"{kind}_{s}{t}") + F.sum(F.col("n") * mean(s) * mean(t)) - F.sum(F.col("n") * mean(s)) * F.sum(F.col("n") * mean(t)) / F.sum("n")
+    varies = (F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))
+    ratio = F.try_divide(about("x", "y"), F.sqrt(about("x", "x")) * F.sqrt(about("y", "y")))
     return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
 
 
@@ -50,29 +112,25 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     repeated rows each time. ``spearman`` correlates ranks, equal values sharing their
     mean rank. Both are null for fewer than two rows or a constant column.
     """
+    width = len(columns)
     value = [F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")) + F.lit(0.0) for c in columns]
-    rows = df.select(F.array(*value).alias("values")).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    known = rows.agg(F.count("*"), *[F.count(F.col("values")[i]) for i in range(len(columns))]).first()
-    gaps = [i for i in range(len(columns)) if known[i + 1] < known[0]]
-    slot = F.array(*[F.lit(gaps.index(i) + 1 if i in gaps else 0) for i in range(len(columns))])
-    present = F.array(F.lit(1), *[F.col("values")[i].isNotNull().cast("int") for i in gaps])
-    cells = rows.select("row", present.alias("present"), F.posexplode("values").alias("column", "value")).filter("value IS NOT NULL")
+    rows = df.select(*[v.alias(f"v{i}") for i, v in enumerate(value)])
+    finite = [F.when(F.abs(f"v{i}") < float("inf"), F.col(f"v{i}")) for i in range(width)]
+    known = rows.agg(F.count("*"), *[F.count(f"v{i}") for i in range(width)], *[F.avg(v) for v in finite]).first()
+    gaps = [i for i in range(width) if known[i + 1] < known[0]]
+    slot = [gaps.index(i) + 1 if i in gaps else 0 for i in range(width)]
+    present = F.array(F.lit(1), *[F.col(f"v{i}").isNotNull().cast("int") for i in gaps])
+    cells = rows.select(present.alias("present"), F.posexplode(F.array(*[f"v{i}" for i in range(width)])).alias("column", "value")).filter("value IS NOT NULL")
 
     ranks = _ranks(cells, len(gaps) + 1).checkpoint()
-    hot = F.broadcast(ranks.orderBy(F.desc("n"), "column", "value").limit(HOT_VALUES))
-    places, key = cells.drop("present"), ["column", "value"]
-    ranked = places.join(hot, key).union(places.join(hot, key, "left_anti").join(ranks, key))
-
-    whole = ranked.groupBy("row").agg(F.collect_list(F.struct("column", "value", "ranks")).alias("cells"))
-    pair = lambda a, b: F.struct(
-        a["column"].alias("a"), b["column"].alias("b"), a["value"].alias("x"), b["value"].alias("y"),
-        F.get(a["ranks"], F.get(slot, b["column"])).alias("rank_x"), F.get(b["ranks"], F.get(slot, a["column"])).alias("rank_y"),
-    )
-    after = lambda a: F.filter("cells", lambda b: b["column"] > a["column"])
-    pairs = whole.select(F.explode(F.flatten(F.transform("cells", lambda a: F.transform(after(a), lambda b: pair(a, b))))).alias("p")).select("p.*")
-    found = pairs.groupBy("a", "b").agg(
-        F.count("*").alias("n"), _correlation("x", "y").alias("pearson"), _correlation("rank_x", "rank_y").alias("spearman")
+    many = [r["column"] for r in ranks.groupBy("column").count().where(F.col("count") > FEW_VALUES).collect()]
+    ranked = _with_ranks(rows, ranks, many, [i for i in range(width) if i not in many])
+    cells = [f"v{i}" for i in range(width)] + [F.col(f"r{i}")[s].alias(f"r{i}_{s}") for s in range(len(gaps) + 1) for i in range(width)]
+    sums = _pair_sums(width, slot, [m or 0.0 for m in known[width + 1 :]], known[0] / 2)
+    parts = ranked.select(*cells).mapInArrow(sums, ", ".join(f"{c} double" for c in ["a", "b", *PARTS]))
+    found = parts.groupBy(F.col("a").cast("int").alias("a"), F.col("b").cast("int").alias("b")).agg(
+        F.sum("n").cast("long").alias("n"), _correlation("value").alias("pearson"), _correlation("rank").alias("spearman")
     )
-    names = [(i, j, columns[i], columns[j]) for i, j in combinations(range(len(columns)), 2)]
+    names = [(i, j, columns[i], columns[j]) for i, j in combinations(range(width), 2)]
     every = df.sparkSession.createDataFrame(names, "a int, b int, column_a string, column_b string")
     return every.join(found, ["a", "b"], "left").select("column_a", "column_b", F.coalesce("n", F.lit(0)).alias("n"), "pearson", "spearman")
