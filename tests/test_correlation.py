@@ -28,7 +28,22 @@ def test_empty_table_lists_every_pair(spark):
 def test_rare_values_are_ranked_like_frequent_ones(spark, monkeypatch):
     rows = [(float(i % 7), float(i * i % 11), i % 3) for i in range(60)]
     expected = _found(spark, rows)
-    monkeypatch.setattr(correlation, "HOT_VALUES", 1)
+    monkeypatch.setattr(correlation, "FEW_VALUES", 0)
+    monkeypatch.setattr(correlation, "ROWS_TOGETHER", 7)
     found = _found(spark, rows)
     for pair, numbers in expected.items():
         assert found[pair] == pytest.approx(numbers)
+
+
+def test_columns_with_many_values_and_gaps(spark, monkeypatch):
+    rows = [(None if i % 5 == 0 else float(i % 31), float("nan") if i % 7 == 0 else float(i * i % 101), None if i % 11 == 0 else i % 3) for i in range(300)]
+    expected = _found(spark, rows)
+    monkeypatch.setattr(correlation, "FEW_VALUES", 10)
+    monkeypatch.setattr(correlation, "ROWS_TOGETHER", 20)
+    shuffled = []
+    ranked = correlation._rank_many
+    monkeypatch.setattr(correlation, "_rank_many", lambda rows, many, *rest: shuffled.extend(many) or ranked(rows, many, *rest))
+    found = _found(spark, rows)
+    assert shuffled == [0, 1]
+    for pair, numbers in expected.items():
+        assert found[pair] == pytest.approx(numbers)
