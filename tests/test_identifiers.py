@@ -31,3 +31,9 @@ def test_finds_the_same_sets_as_trying_all(spark, monkeypatch):
     same = spark.createDataFrame([(1, None, None, 1.0, "x")] * 3, schema)
     assert sorted(map(tuple, row_identifiers(same, columns).collect())) == single
     assert sorted(map(tuple, row_identifiers(same.limit(0), columns).collect())) == single
+
+
+def test_rows_told_apart_by_the_common_columns_are_not_compared_further(spark):
+    rows = spark.createDataFrame([(1, "x", 1), (1, "x", 2), (2, "x", 3), (None, "x", 4), (None, "x", 5), (3, "y", 6)], "a int, b string, c int")
+    assert sorted(r.c for r in identifiers.agreeing_in(rows, 0b011).collect()) == [1, 2, 4, 5]
+    assert identifiers.agreements(rows, [0b001, 0b011]) == {0b011}
