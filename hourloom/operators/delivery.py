@@ -36,7 +36,9 @@ def delivered_lines(rows: DataFrame, listing: DataFrame, types: Mapping[str, T.D
     """
     resent = resent_files(listing).where("resent").select(F.col("path").alias(SOURCE_FILE)).distinct()
     lines = rows.join(resent, SOURCE_FILE, "left_anti").select(SOURCE_FILE, ROW_NO, *types).distinct()
-    failing = F.array_compact(F.array(*[F.when(conversion_fails(c, t), F.lit(c)) for c, t in types.items()]))
+    failing = F.array(*[F.when(conversion_fails(c, t), F.lit(c)) for c, t in types.items()])
+    # array_compact would do the same, but Spark does not compile what stands inside it.
+    failing = F.array_except(failing, F.array(F.lit(None).cast("string")))
     return lines.withColumn("failing", failing)
 
 
